@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog as ev
+from purchaselens.operators import models as md
+from purchaselens.plans import early_payment as ep
+from purchaselens.plans import lead_time as lt
+from purchaselens.plans import reports as rp
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
 from purchaselens.session import new_run_dir
@@ -261,3 +265,155 @@ def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeated rows per extract."""
     return ex.duplicate_row_report({n: _read(spark, source_dir, n) for n in EXTRACTS})
+
+
+# Models ------------------------------------------------------------------------
+
+def _payment_features(spark, source_dir):
+    return pm.payment_features(_payment_mart(spark, source_dir))
+
+
+def _delivery_features(spark, source_dir):
+    return dl.delivery_features(_delivery_mart(spark, source_dir))
+
+
+def fold_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cross-validation fold of every payment feature row."""
+    return ep.fold_assignment(_payment_features(spark, source_dir))
+
+
+def majority_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accuracy of always predicting the commoner early-payment class."""
+    return ep.majority_baseline(_payment_features(spark, source_dir))
+
+
+def design_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encoded design of the early-payment classifier."""
+    return ep.design_matrix(_payment_features(spark, source_dir))
+
+
+def early_payment_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficient table of the early-payment logistic regression."""
+    m = ep.EarlyPaymentModel(_payment_features(spark, source_dir))
+    out = m.coefficients()
+    m.release()
+    return out
+
+
+def early_payment_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitted early-payment probability and prediction of every feature row."""
+    m = ep.EarlyPaymentModel(_payment_features(spark, source_dir))
+    m.release()
+    return m.scores()
+
+
+def early_payment_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training confusion matrix of the classifier."""
+    return ep.confusion(early_payment_scores(spark, source_dir))
+
+
+def early_payment_roc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training ROC curve of the classifier."""
+    return ep.roc_curve(early_payment_scores(spark, source_dir))
+
+
+def early_payment_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact training AUC of the classifier."""
+    return ep.auc(early_payment_scores(spark, source_dir))
+
+
+def approx_early_payment_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Binned approximate AUC of the classifier."""
+    return ep.approx_auc(early_payment_scores(spark, source_dir))
+
+
+def early_payment_cv_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-fold cross-validated accuracy of the classifier."""
+    m = ep.EarlyPaymentModel(_payment_features(spark, source_dir))
+    out = spark.createDataFrame(m.cv_accuracy().collect(), "folds int, rows bigint, cv_accuracy double")
+    m.release()
+    return out
+
+
+def early_payment_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, assess and keep the early-payment classifier."""
+    return ep.model_run(_payment_features(spark, source_dir))[0]
+
+
+def term_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact ROC curve of the payment term as a score for early payment."""
+    return ep.term_roc_curve(_timeliness(spark, source_dir))
+
+
+def term_auc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact AUC of the payment term as a score for early payment."""
+    return ep.term_auc(_timeliness(spark, source_dir))
+
+
+def term_confusion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Confusion counts of the payment-term score at 0.5."""
+    return ep.term_confusion(_timeliness(spark, source_dir))
+
+
+def lead_time_ols_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficient table of the lead-time least-squares fit."""
+    m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
+    out = m.coefficients()
+    m.release()
+    return out
+
+
+def lead_time_glm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deviance, dispersion and AIC of the lead-time model as a Gaussian GLM."""
+    m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
+    out = m.glm_summary()
+    m.release()
+    return out
+
+
+def lead_time_cv_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-fold cross-validated MSE, RMSE and MAE of the lead-time model."""
+    m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
+    out = spark.createDataFrame(m.cv_errors().collect(),
+                                "folds int, rows bigint, cv_mse double, cv_rmse double, cv_mae double")
+    m.release()
+    return out
+
+
+def lead_time_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitted log lead time and residual of every delivery feature row."""
+    m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
+    m.release()
+    return m.predictions()
+
+
+def lead_time_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, assess and keep the lead-time regression."""
+    return lt.model_run(_delivery_features(spark, source_dir))[0]
+
+
+def cross_validated_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both models cross-validated with a supplied cost: accuracy for the classifier, MAE for lead time.
+
+    One row per model and fold, and one row per model with fold null holding
+    the fold-size-weighted mean.
+    """
+    parts = []
+    for name, model, cost in (("early_payment", ep.EarlyPaymentModel(_payment_features(spark, source_dir)),
+                               md.cost_accuracy),
+                              ("lead_time", lt.LeadTimeModel(_delivery_features(spark, source_dir)), md.cost_mae)):
+        per_fold = model.cross_validated_cost(cost).collect()
+        model.release()
+        rows = [(name, r["fold"], r["rows"], r["cost"]) for r in per_fold]
+        total = sum(r[2] for r in rows)
+        rows.append((name, None, total, sum(r[2] * r[3] for r in rows) / total if total else None))
+        parts.extend(rows)
+    return spark.createDataFrame(parts, "model string, fold int, rows bigint, cost double")
+
+
+def mart_distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency tables of the rollup and model-frame columns."""
+    mart = _delivery_mart(spark, source_dir)
+    pmart = _payment_mart(spark, source_dir, mart)
+    return rp.mart_distribution_report(pm.invoice_rollup(_bridge(spark, source_dir), mart), pmart,
+                                       pm.payment_features(pmart), dl.delivery_features(mart))
