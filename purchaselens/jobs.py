@@ -15,10 +15,15 @@ from purchaselens.operators import eventlog as ev
 from purchaselens.operators import models as md
 from purchaselens.plans import early_payment as ep
 from purchaselens.plans import lead_time as lt
+from purchaselens.plans import refresh as rf
 from purchaselens.plans import reports as rp
+from purchaselens.sources import csv_export as csv
+from purchaselens.streaming import incremental as inc
+from purchaselens.streaming import jobs as st
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
 from purchaselens.session import new_run_dir
+from pyspark.sql import functions as F
 from purchaselens.sources import extracts as ex
 
 
@@ -417,3 +422,66 @@ def mart_distribution_report(spark: SparkSession, source_dir: str) -> DataFrame:
     pmart = _payment_mart(spark, source_dir, mart)
     return rp.mart_distribution_report(pm.invoice_rollup(_bridge(spark, source_dir), mart), pmart,
                                        pm.payment_features(pmart), dl.delivery_features(mart))
+
+
+# Outputs, refresh and incremental upkeep -----------------------------------------
+
+def mart_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write both marts as CSV text into a new folder; report data lines and columns per mart."""
+    run = new_run_dir(spark, "mart_csv_export")
+    mart = _delivery_mart(spark, source_dir)
+    rows = []
+    for name, df in (("delivery", mart), ("payment", _payment_mart(spark, source_dir, mart))):
+        lines = csv.write_csv(df, f"{run}/{name}")
+        rows.append((name, lines, len(df.columns)))
+    return spark.createDataFrame(rows, "mart string, rows bigint, columns int")
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every job from the raw extracts to both models, in order; rows written per step."""
+    return rf.full_refresh(spark, source_dir)[0]
+
+
+def delivery_mart_incremental(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+    """Keep the delivery mart current over load batches of the activity extract.
+
+    The activity rows are taken in ``batches`` runs split by their load time
+    (``_LOADED``) at equal steps between the first and the last load; the
+    item and requisition extracts are read whole at each run. Returns the
+    stored mart after the last run.
+    """
+    activity = _read(spark, source_dir, "activity")
+    lo, hi = activity.agg(F.min("_LOADED"), F.max("_LOADED")).first()
+    store = inc.IncrementalDeliveryMart(spark, new_run_dir(spark, "delivery_mart_incremental"))
+    ekpo, eban = _read(spark, source_dir, "ekpo"), _read(spark, source_dir, "eban")
+    if lo is not None:
+        for i in range(1, batches + 1):
+            upto = hi if i == batches else lo + (hi - lo) * i / batches
+            store.run(activity, ekpo, eban, upto=upto)
+    mart = store.mart()
+    return mart if mart is not None else _delivery_mart(spark, source_dir).limit(0)
+
+
+def activity_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed activity rows landed from a stream, with unreadable times quarantined."""
+    return st.activity_stream_ingest(spark, source_dir)
+
+
+def stream_case_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead times maintained over the activity stream."""
+    return st.stream_case_milestones(spark, source_dir)
+
+
+def stream_daily_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods receipts per event day from the activity stream."""
+    return st.stream_daily_receipts(spark, source_dir)
+
+
+def stream_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment lines labelled as they stream in."""
+    return st.stream_payment_status(spark, source_dir)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late and unreadable event rows per load day, from the activity stream."""
+    return st.late_arrival_report(spark, source_dir)

@@ -83,8 +83,12 @@ def case_lead_time(typed: DataFrame) -> DataFrame:
     two rows. GDdays is rounded to hundredths, half to even, and may be
     negative when the receipt is recorded before the creation.
     """
-    summary = case_summary(typed).where(F.col("numdelivery") > 0)
-    joined = case_create_events(typed).join(summary, on=CASE_KEY, how="inner")
+    return join_milestones(case_create_events(typed), case_summary(typed))
+
+
+def join_milestones(creates: DataFrame, summary: DataFrame) -> DataFrame:
+    """Pair create events with the summary of their case, keeping cases with at least one receipt."""
+    joined = creates.join(summary.where(F.col("numdelivery") > 0), on=CASE_KEY, how="inner")
     return joined.select(
         *CASE_KEY, "createtime", "firstreceivetime", *CHANGE_COLUMNS, "numdelivery",
         round_hundredths(elapsed_days("createtime", "firstreceivetime")).alias("GDdays"))
