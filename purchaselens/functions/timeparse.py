@@ -23,7 +23,9 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "
 
 _MONTH = "|".join(f"{m[:3]}(?:{m[3:]})?" if m[3:] else m for m in MONTH_NAMES)
 TIME_PATTERN = (r"(?is)^\s*(" + _MONTH + r")\s*(\d{1,2})\s*(\d{4})\s*(\d{1,2}):(\d{1,2})\s*([ap]m)")
-_NORMALISE = TIME_PATTERN + ".*$"
+# Matches every text: a readable one through the first branch, whose groups
+# carry the parts; anything else through the second, leaving every group empty.
+_NORMALISE = r"(?is)^(?:" + TIME_PATTERN[len("(?is)^"):] + r".*|.*)$"
 
 
 
@@ -34,11 +36,14 @@ def _month_number(abbreviation: Column) -> Column:
 
 
 def parse_event_time(text: Column | str) -> Column:
-    """Timestamp of a date-time text under the time rule, null when it cannot be read."""
+    """Timestamp of a date-time text under the time rule, null when it cannot be read.
+
+    One regular-expression pass turns the text into its six parts (all empty
+    when the text does not match); ``try_make_timestamp`` rejects impossible
+    dates and minutes, and the hour is checked to lie in 1..12.
+    """
     s = F.col(text) if isinstance(text, str) else text
     parts = F.split(F.regexp_replace(s, _NORMALISE, "$1 $2 $3 $4 $5 $6"), " ")
-    # Every step tolerates text that did not match: shared subexpressions may
-    # be evaluated before the match test decides.
     month = _month_number(F.lower(F.substring(F.get(parts, 0), 1, 3)))
     day = F.get(parts, 1).try_cast("int")
     year = F.get(parts, 2).try_cast("int")
@@ -47,8 +52,7 @@ def parse_event_time(text: Column | str) -> Column:
     pm = F.lower(F.get(parts, 5)) == F.lit("pm")
     hour = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     stamp = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
-    valid = F.coalesce(s.rlike(TIME_PATTERN) & hour12.between(1, 12) & minute.between(0, 59), F.lit(False))
-    return F.when(valid, stamp)
+    return F.when(hour12.between(1, 12), stamp)
 
 
 def duckdb_time_rule(column: str) -> str:

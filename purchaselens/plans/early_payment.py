@@ -16,7 +16,7 @@ from purchaselens.constants import CLASS_THRESHOLD, CV_FOLDS, CV_SEED
 from purchaselens.operators import models as md
 from purchaselens.operators import roc
 from purchaselens.operators.folds import fold_of
-from purchaselens.session import new_run_dir
+from purchaselens.session import materialize, new_run_dir
 
 SCORE_KEYS = ["RBKPKEY", "BUZEI", "SHKZG"]
 
@@ -68,9 +68,9 @@ class EarlyPaymentModel:
     """The classifier fitted on the payment features, with its design and fold grams."""
 
     def __init__(self, features: DataFrame, k: int = CV_FOLDS, seed: int = CV_SEED, max_iter: int = 25):
-        self.features = features
+        self.features = materialize(features)
         self.k, self.seed, self.max_iter = k, seed, max_iter
-        self.prepared = md.prepare(EARLY_PAYMENT_MODEL, features, fold=fold_of("RBKPKEY", k, seed))
+        self.prepared = md.prepare(EARLY_PAYMENT_MODEL, self.features, fold=fold_of("RBKPKEY", k, seed))
         self.design = self.prepared.design
         self.kept = md.kept_terms(self.design, self.prepared.gram)
         self.fit = md.fit_glm(self.prepared.frame, self.kept, "binomial", "logit", max_iter=max_iter)
@@ -137,7 +137,7 @@ def model_run(features: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         m.fit.model.write().save(f"{run}/model")
         m.coefficients().write.parquet(f"{run}/coefficients")
         scores = m.scores()
-        base = majority_baseline(features).first()
+        base = majority_baseline(m.features).first()
         cells = {(r["actual"], r["predicted"]): r["count"] for r in confusion(scores).collect()}
         area = auc(scores).first()["auc"]
         cv = m.cv_accuracy().first()["cv_accuracy"]

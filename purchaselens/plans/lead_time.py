@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from purchaselens.constants import CV_FOLDS, CV_SEED
 from purchaselens.operators import models as md
 from purchaselens.operators.folds import fold_of
-from purchaselens.session import new_run_dir
+from purchaselens.session import materialize, new_run_dir
 
 LEAD_TIME_MODEL = md.ModelSpec(
     label="logGDdays",
@@ -39,9 +39,9 @@ class LeadTimeModel:
     """The least-squares fit on the delivery features, with design and per-fold Gram matrices."""
 
     def __init__(self, features: DataFrame, k: int = CV_FOLDS, seed: int = CV_SEED):
-        self.features = features
+        self.features = materialize(features)
         self.k = k
-        self.prepared = md.prepare(LEAD_TIME_MODEL, features, fold=fold_of("X_CASE_KEY", k, seed))
+        self.prepared = md.prepare(LEAD_TIME_MODEL, self.features, fold=fold_of("X_CASE_KEY", k, seed))
         self.design = self.prepared.design
         self.kept = md.kept_terms(self.design, self.prepared.gram)
         self.fit = md.fit_least_squares(self.prepared.frame, self.kept)
@@ -96,10 +96,10 @@ class LeadTimeModel:
 def model_run(features: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """Fit and assess the regression; keep the model and its coefficient table."""
     spark = features.sparkSession
-    counts = features.agg(F.count(F.lit(1)).alias("rows_in"),
-                          F.count_if(F.col("logGDdays").isNull()).alias("rows_dropped_log")).first()
     m = LeadTimeModel(features)
     try:
+        counts = m.features.agg(F.count(F.lit(1)).alias("rows_in"),
+                                F.count_if(F.col("logGDdays").isNull()).alias("rows_dropped_log")).first()
         run = new_run_dir(spark, "lead_time_model")
         m.fit.model.write().save(f"{run}/model")
         m.coefficients().write.parquet(f"{run}/coefficients")

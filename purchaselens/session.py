@@ -122,3 +122,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     if not exists(spark, path):
         return None
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+def materialize(df):
+    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+
+    Used before a frame feeds many passes (model fits, metrics), so the
+    upstream joins run once and a lost executor recomputes from the written
+    copy rather than from the raw extracts.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
