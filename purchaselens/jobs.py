@@ -223,6 +223,11 @@ def join_cardinality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return pm.join_cardinality_audit(_bridge(spark, source_dir))
 
 
+def invoice_item_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices grouped with every invoice they share an order item with, directly or by a chain."""
+    return pm.invoice_item_groups(_bridge(spark, source_dir))
+
+
 def invoice_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery aggregates per invoice and item company."""
     return _rollup(spark, source_dir)

@@ -18,6 +18,7 @@ from purchaselens.functions.columns import (
     calendar_parts, elapsed_days, recode_levels, round_hundredths, row_total,
 )
 from purchaselens.functions.timeparse import parse_event_time
+from purchaselens.operators.components import connected_components
 from purchaselens.operators.joins import join_keep_all
 from purchaselens.operators.ordering import with_global_order
 
@@ -88,6 +89,29 @@ def join_cardinality_audit(bridge: DataFrame) -> DataFrame:
                        "max_rows")
 
 
+def invoice_item_groups(bridge: DataFrame) -> DataFrame:
+    """Reconciliation groups: invoices joined through shared order items, directly or by a chain.
+
+    Invoice nodes are ``i:<RBKPKEY>`` and item nodes ``p:<len(EBELN)>:<EBELN><EBELP>``,
+    so every invoice node sorts before every item node and invoice nodes sort
+    as their keys do: the smallest node of a group holding an invoice is its
+    smallest invoice, which becomes group_id. Bridge rows without an invoice
+    link nothing.
+    """
+    item = F.concat(F.lit("p:"), F.length("EBELN").cast("string"), F.lit(":"), F.col("EBELN"), F.col("EBELP"))
+    edges = (bridge.where(F.col("RBKPKEY").isNotNull() & F.col("EBELN").isNotNull() & F.col("EBELP").isNotNull())
+             .select(F.concat(F.lit("i:"), F.col("RBKPKEY")).alias("src"), item.alias("dst")).distinct())
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(
+        F.count_if(F.col("node").startswith("i:")).alias("group_invoices"),
+        F.count_if(F.col("node").startswith("p:")).alias("group_items"))
+    invoices = labels.where(F.col("node").startswith("i:"))
+    return invoices.join(sizes, "component").select(
+        F.substring("node", 3, 1 << 30).alias("RBKPKEY"),
+        F.substring("component", 3, 1 << 30).alias("group_id"),
+        "group_invoices", "group_items")
+
+
 def _strict_min(c: str):
     """Minimum that is null when any value is null."""
     return F.when(F.count(c) == F.count(F.lit(1)), F.min(c))
