@@ -40,7 +40,9 @@ def parse_event_time(text: Column | str) -> Column:
 
     One regular-expression pass turns the text into its six parts (all empty
     when the text does not match); ``try_make_timestamp`` rejects impossible
-    dates and minutes, and the hour is checked to lie in 1..12.
+    dates and minutes. An hour outside 1..12 is pushed out of range rather
+    than tested in a CASE branch: with no conditional branch, Spark computes
+    the shared regular-expression pass once per row, not once per part.
     """
     s = F.col(text) if isinstance(text, str) else text
     parts = F.split(F.regexp_replace(s, _NORMALISE, "$1 $2 $3 $4 $5 $6"), " ")
@@ -49,10 +51,10 @@ def parse_event_time(text: Column | str) -> Column:
     year = F.get(parts, 2).try_cast("int")
     hour12 = F.get(parts, 3).try_cast("int")
     minute = F.get(parts, 4).try_cast("int")
-    pm = F.lower(F.get(parts, 5)) == F.lit("pm")
-    hour = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    stamp = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
-    return F.when(hour12.between(1, 12), stamp)
+    pm = (F.lower(F.get(parts, 5)) == F.lit("pm")).cast("int")
+    out_of_range = (~hour12.between(1, 12)).cast("int") * F.lit(100)
+    hour = F.pmod(hour12, F.lit(12)) + pm * F.lit(12) + out_of_range
+    return F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
 
 
 def duckdb_time_rule(column: str) -> str:
