@@ -17,7 +17,7 @@ from purchaselens.constants import (
 from purchaselens.functions.columns import (
     calendar_parts, elapsed_days, recode_levels, round_hundredths, row_total,
 )
-from purchaselens.functions.timeparse import parse_event_time
+from purchaselens.functions.timeparse import duckdb_time_rule, parse_event_time
 from purchaselens.operators.components import connected_components
 from purchaselens.operators.joins import join_keep_all
 from purchaselens.operators.ordering import with_global_order
@@ -203,3 +203,45 @@ def unpaid_invoice_backlog(timeliness: DataFrame) -> DataFrame:
     return open_lines.groupBy("BUKRS", calendar_parts("invoicetime")["year"].alias("year")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct(F.struct("GJAHR", "BELNR")).alias("documents"),
         F.min("invoicetime").alias("oldest"), F.coalesce(F.sum("DMBTR"), F.lit(0.0)).alias("amount"))
+
+
+# SQL statements of the payment queries over the extracts as tables (DuckDB dialect), used to
+# check the DataFrame plans above against an independent statement of each result.
+
+_TIMELINESS_SQL = f"""
+WITH t AS (SELECT * EXCLUDE (MANDT), {duckdb_time_rule('BLDAT')} AS invoicetime,
+                  {duckdb_time_rule('AUGDT')} AS paytime FROM bseg),
+a AS (SELECT *, (epoch(paytime) - epoch(invoicetime)) / 86400.0 AS after FROM t),
+e AS (SELECT *, round_even((ZBD1T - after) * 100, 0) / 100 AS earlydays FROM a)
+SELECT *, CAST(earlydays > 0 AS INTEGER) AS isearly FROM e"""
+
+PAYMENT_TIMELINESS_SQL = _TIMELINESS_SQL
+
+PAYMENT_DOCUMENT_LINKS_SQL = f"""
+WITH p AS ({_TIMELINESS_SQL}),
+h AS (SELECT * EXCLUDE (MANDT, BUDAT, CPUDT, XBLNR, BLART, BLDAT) FROM bkpf)
+SELECT p.* EXCLUDE (GJAHR, BELNR), h.RSEG_GJAHR, h.RSEG_BELNR, h.RBKPKEY
+FROM p JOIN h ON p.GJAHR = h.GJAHR AND p.BELNR = h.BELNR AND p.BUKRS = h.BUKRS"""
+
+INVOICE_LINE_DEDUP_SQL = """
+SELECT DISTINCT GJAHR AS RSEG_GJAHR, BELNR AS RSEG_BELNR, EBELN, EBELP, WRBTR, MENGE FROM rseg"""
+
+INVOICE_ITEM_BRIDGE_SQL = f"""
+WITH l AS ({PAYMENT_DOCUMENT_LINKS_SQL}), d AS ({INVOICE_LINE_DEDUP_SQL})
+SELECT l.RBKPKEY, d.EBELN, d.EBELP FROM l JOIN d ON l.RSEG_GJAHR = d.RSEG_GJAHR AND l.RSEG_BELNR = d.RSEG_BELNR"""
+
+INVOICE_FANOUT_SQL = f"""
+WITH b AS ({INVOICE_ITEM_BRIDGE_SQL}), c AS (SELECT RBKPKEY, count(*) AS count FROM b GROUP BY RBKPKEY)
+SELECT RBKPKEY, count, row_number() OVER (ORDER BY count DESC, RBKPKEY ASC NULLS LAST) AS position FROM c"""
+
+ITEM_FANOUT_SQL = f"""
+WITH b AS ({INVOICE_ITEM_BRIDGE_SQL}), c AS (SELECT EBELN, EBELP, count(*) AS count FROM b GROUP BY EBELN, EBELP)
+SELECT EBELN, EBELP, count,
+       row_number() OVER (ORDER BY count DESC, EBELN ASC NULLS LAST, EBELP ASC NULLS LAST) AS position FROM c"""
+
+COMPANY_EARLY_PAYMENT_RATE_SQL = f"""
+WITH t AS ({_TIMELINESS_SQL})
+SELECT BUKRS, count(*) AS lines, count(paytime) AS paid, count(*) FILTER (WHERE isearly = 1) AS early,
+       CASE WHEN count(isearly) > 0 THEN CAST(sum(isearly) AS DOUBLE) / count(isearly) END AS early_share,
+       avg(earlydays) AS avg_earlydays
+FROM t GROUP BY BUKRS"""

@@ -7,6 +7,7 @@ import pytest
 from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog
+from purchaselens.plans import payment
 from tests.conftest import as_multiset, data_dir, duckdb_rows
 
 CASES = {
@@ -19,6 +20,13 @@ CASES = {
     "cases_without_milestones": (jobs.cases_without_milestones, eventlog.CASES_WITHOUT_MILESTONES_SQL),
     "label_frequency": (jobs.label_frequency, eventlog.LABEL_FREQUENCY_SQL),
     "event_time_parse_failures": (jobs.event_time_parse_failures, eventlog.EVENT_TIME_PARSE_FAILURES_SQL),
+    "payment_timeliness": (jobs.payment_timeliness, payment.PAYMENT_TIMELINESS_SQL),
+    "payment_document_links": (jobs.payment_document_links, payment.PAYMENT_DOCUMENT_LINKS_SQL),
+    "invoice_line_dedup": (jobs.invoice_line_dedup, payment.INVOICE_LINE_DEDUP_SQL),
+    "invoice_item_bridge": (jobs.invoice_item_bridge, payment.INVOICE_ITEM_BRIDGE_SQL),
+    "invoice_fanout": (jobs.invoice_fanout, payment.INVOICE_FANOUT_SQL),
+    "item_fanout": (jobs.item_fanout, payment.ITEM_FANOUT_SQL),
+    "company_early_payment_rate": (jobs.company_early_payment_rate, payment.COMPANY_EARLY_PAYMENT_RATE_SQL),
 }
 
 
