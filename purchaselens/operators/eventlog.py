@@ -245,3 +245,7 @@ def _failures_sql() -> str:
 
 
 EVENT_TIME_PARSE_FAILURES_SQL = _failures_sql()
+
+NEGATIVE_LEAD_TIME_CASES_SQL = f"""
+WITH lt AS ({CASE_LEAD_TIME_SQL})
+SELECT DISTINCT {_CASE}, createtime, firstreceivetime, GDdays FROM lt WHERE GDdays < 0"""

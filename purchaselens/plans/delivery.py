@@ -16,7 +16,7 @@ from purchaselens.constants import (
     MERGED_ITEM_CATEGORY,
 )
 from purchaselens.functions.columns import calendar_parts, recode_levels, row_total, utc_date
-from purchaselens.operators.eventlog import LEAD_TIME_COLUMNS
+from purchaselens.operators.eventlog import CASE_LEAD_TIME_SQL, LEAD_TIME_COLUMNS
 
 ITEM_ATTRIBUTES = ["BUKRS", "NETPR", "MATNR", "MATKL", "LOEKZ", "PSTYP", "WERKS"]
 DELIVERY_MART_COLUMNS = [*LEAD_TIME_COLUMNS, *ITEM_ATTRIBUTES, "ERNAM"]
@@ -112,3 +112,29 @@ def approx_distinct_requesters(mart: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy("BUKRS", F.trunc(utc_date("createtime"), "month").alias("month_start"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct("ERNAM", rsd).alias("requesters")))
+
+
+# SQL statements of the delivery queries over the extracts as tables (DuckDB dialect), used to
+# check the DataFrame plans above against an independent statement of each result.
+
+REQUISITION_REQUESTERS_SQL = "SELECT DISTINCT EBELN, EBELP, ERNAM FROM eban"
+
+DELIVERY_MART_SQL = f"""
+WITH lt AS ({CASE_LEAD_TIME_SQL}), r AS ({REQUISITION_REQUESTERS_SQL})
+SELECT lt.*, e.BUKRS, e.NETPR, e.MATNR, e.MATKL, e.LOEKZ, e.PSTYP, e.WERKS, r.ERNAM
+FROM lt LEFT JOIN ekpo e ON lt.EBELN = e.EBELN AND lt.EBELP = e.EBELP
+LEFT JOIN r ON lt.EBELN = r.EBELN AND lt.EBELP = r.EBELP"""
+
+_CHANGE_TOTAL_SQL = " + ".join(CHANGE_COLUMNS)
+
+ITEM_CATEGORY_LEAD_TIME_SQL = f"""
+WITH m AS ({DELIVERY_MART_SQL})
+SELECT PSTYP, count(*) AS rows, count(DISTINCT (EBELN, EBELP)) AS items, avg(GDdays) AS avg_gddays,
+       avg(numdelivery) AS avg_numdelivery, avg({_CHANGE_TOTAL_SQL}) AS avg_changes
+FROM m GROUP BY PSTYP"""
+
+PLANT_LEAD_TIME_SQL = f"""
+WITH m AS ({DELIVERY_MART_SQL})
+SELECT WERKS, count(*) AS rows, count(DISTINCT (EBELN, EBELP)) AS items, avg(GDdays) AS avg_gddays,
+       max(GDdays) AS max_gddays, sum(numdelivery) AS deliveries
+FROM m GROUP BY WERKS"""

@@ -245,3 +245,14 @@ SELECT BUKRS, count(*) AS lines, count(paytime) AS paid, count(*) FILTER (WHERE
        CASE WHEN count(isearly) > 0 THEN CAST(sum(isearly) AS DOUBLE) / count(isearly) END AS early_share,
        avg(earlydays) AS avg_earlydays
 FROM t GROUP BY BUKRS"""
+
+JOIN_CARDINALITY_AUDIT_SQL = f"""
+WITH b AS ({INVOICE_ITEM_BRIDGE_SQL}),
+i AS (SELECT count(*) AS c FROM b GROUP BY RBKPKEY),
+t AS (SELECT count(*) AS c FROM b GROUP BY EBELN, EBELP)
+SELECT 'invoice' AS side, coalesce(sum(c), 0) AS rows, count(*) AS keys, count(*) FILTER (WHERE c > 1) AS multi_keys,
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE c > 1) AS DOUBLE) / count(*) END AS share,
+       max(c) AS max_rows FROM i
+UNION ALL
+SELECT 'item', coalesce(sum(c), 0), count(*), count(*) FILTER (WHERE c > 1),
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE c > 1) AS DOUBLE) / count(*) END, max(c) FROM t"""

@@ -7,7 +7,7 @@ import pytest
 from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog
-from purchaselens.plans import payment
+from purchaselens.plans import delivery, payment
 from tests.conftest import as_multiset, data_dir, duckdb_rows
 
 CASES = {
@@ -27,6 +27,12 @@ CASES = {
     "invoice_fanout": (jobs.invoice_fanout, payment.INVOICE_FANOUT_SQL),
     "item_fanout": (jobs.item_fanout, payment.ITEM_FANOUT_SQL),
     "company_early_payment_rate": (jobs.company_early_payment_rate, payment.COMPANY_EARLY_PAYMENT_RATE_SQL),
+    "negative_lead_time_cases": (jobs.negative_lead_time_cases, eventlog.NEGATIVE_LEAD_TIME_CASES_SQL),
+    "requisition_requesters": (jobs.requisition_requesters, delivery.REQUISITION_REQUESTERS_SQL),
+    "delivery_mart_build": (jobs.delivery_mart_build, delivery.DELIVERY_MART_SQL),
+    "item_category_lead_time": (jobs.item_category_lead_time, delivery.ITEM_CATEGORY_LEAD_TIME_SQL),
+    "plant_lead_time": (jobs.plant_lead_time, delivery.PLANT_LEAD_TIME_SQL),
+    "join_cardinality_audit": (jobs.join_cardinality_audit, payment.JOIN_CARDINALITY_AUDIT_SQL),
 }
 
 
