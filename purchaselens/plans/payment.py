@@ -19,6 +19,7 @@ from purchaselens.functions.columns import (
 )
 from purchaselens.functions.timeparse import duckdb_time_rule, parse_event_time
 from purchaselens.operators.components import connected_components
+from purchaselens.plans.delivery import DELIVERY_MART_SQL
 from purchaselens.operators.joins import join_keep_all
 from purchaselens.operators.ordering import with_global_order
 
@@ -256,3 +257,25 @@ SELECT 'invoice' AS side, coalesce(sum(c), 0) AS rows, count(*) AS keys, count(*
 UNION ALL
 SELECT 'item', coalesce(sum(c), 0), count(*), count(*) FILTER (WHERE c > 1),
        CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE c > 1) AS DOUBLE) / count(*) END, max(c) FROM t"""
+
+
+def _distinct_with_null_sql(c: str) -> str:
+    return f"count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END AS dcount{c}"
+
+
+INVOICE_ROLLUP_SQL = f"""
+WITH b AS ({INVOICE_ITEM_BRIDGE_SQL}), m AS ({DELIVERY_MART_SQL}),
+j AS (SELECT b.RBKPKEY, m.* EXCLUDE (X_CASE_KEY) FROM b JOIN m ON b.EBELN = m.EBELN AND b.EBELP = m.EBELP)
+SELECT RBKPKEY, BUKRS, count(*) AS numitems,
+       CASE WHEN count(createtime) = count(*) THEN min(createtime) END AS mincreatetime,
+       CASE WHEN count(firstreceivetime) = count(*) THEN min(firstreceivetime) END AS minfirstreceivetime,
+       avg(GDdays) AS avgGDdays, coalesce(sum(NETPR), 0.0) AS sumNETPR,
+       {", ".join(f"sum({c}) AS {s}" for c, s in zip(CHANGE_COLUMNS, SUM_CHANGE_COLUMNS))},
+       {_distinct_with_null_sql("WERKS")}, {_distinct_with_null_sql("MATKL")}, {_distinct_with_null_sql("ERNAM")},
+       CASE WHEN count(PSTYP) = count(*) THEN CAST(sum(PSTYP) > 0 AS INTEGER) END AS posPSTYP,
+       sum(numdelivery) AS sumnumdelivery
+FROM j GROUP BY RBKPKEY, BUKRS"""
+
+PAYMENT_MART_SQL = f"""
+WITH l AS ({PAYMENT_DOCUMENT_LINKS_SQL}), r AS ({INVOICE_ROLLUP_SQL})
+SELECT l.*, r.* EXCLUDE (RBKPKEY, BUKRS) FROM l JOIN r ON l.RBKPKEY = r.RBKPKEY AND l.BUKRS = r.BUKRS"""

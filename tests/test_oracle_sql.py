@@ -33,6 +33,8 @@ CASES = {
     "item_category_lead_time": (jobs.item_category_lead_time, delivery.ITEM_CATEGORY_LEAD_TIME_SQL),
     "plant_lead_time": (jobs.plant_lead_time, delivery.PLANT_LEAD_TIME_SQL),
     "join_cardinality_audit": (jobs.join_cardinality_audit, payment.JOIN_CARDINALITY_AUDIT_SQL),
+    "invoice_rollup": (jobs.invoice_rollup, payment.INVOICE_ROLLUP_SQL),
+    "payment_mart_build": (jobs.payment_mart_build, payment.PAYMENT_MART_SQL),
 }
 
 
