@@ -65,10 +65,15 @@ def case_create_events(typed: DataFrame) -> DataFrame:
 
 
 def case_summary(typed: DataFrame) -> DataFrame:
-    """One row per case: change counts, receipt count and first receipt time, in one aggregation."""
+    """One row per case: change counts, receipt count and first receipt time, in one aggregation.
+
+    When the event-time text is at hand, only receipt rows are parsed: most
+    events are changes, whose times this summary never reads.
+    """
     is_receipt = F.col(LABEL) == F.lit(RECEIPT_LABEL)
+    time = parse_event_time("EVENTTIME") if "EVENTTIME" in typed.columns else F.col("time")
     return typed.groupBy(*CASE_KEY).agg(
-        F.min(F.when(is_receipt, F.col("time"))).alias("firstreceivetime"),
+        F.min(F.when(is_receipt, time)).alias("firstreceivetime"),
         *[_count_label(lab).alias(name) for name, lab in zip(CHANGE_COLUMNS, CHANGE_LABELS)],
         F.count_if(is_receipt).alias("numdelivery"))
 
