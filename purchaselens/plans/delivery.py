@@ -138,3 +138,21 @@ WITH m AS ({DELIVERY_MART_SQL})
 SELECT WERKS, count(*) AS rows, count(DISTINCT (EBELN, EBELP)) AS items, avg(GDdays) AS avg_gddays,
        max(GDdays) AS max_gddays, sum(numdelivery) AS deliveries
 FROM m GROUP BY WERKS"""
+
+MONTHLY_LEAD_TIME_TREND_SQL = f"""
+WITH m AS ({DELIVERY_MART_SQL})
+SELECT CAST(date_trunc('month', createtime) AS DATE) AS month_start, count(*) AS rows,
+       count(DISTINCT (EBELN, EBELP)) AS items, avg(GDdays) AS avg_gddays,
+       count(*) FILTER (WHERE GDdays < 0) AS negative
+FROM m WHERE createtime IS NOT NULL GROUP BY 1"""
+
+MATERIAL_GROUP_CHANGE_INTENSITY_SQL = f"""
+WITH m AS ({DELIVERY_MART_SQL})
+SELECT MATKL, count(*) AS rows, sum({_CHANGE_TOTAL_SQL}) AS total_changes, sum(changeprice) AS price_changes,
+       sum(changequantity) AS quantity_changes, sum({_CHANGE_TOTAL_SQL}) / count(*) AS avg_changes
+FROM m GROUP BY MATKL"""
+
+REQUESTER_LEAD_TIME_SQL = f"""
+WITH m AS ({DELIVERY_MART_SQL})
+SELECT ERNAM, count(*) AS rows, count(DISTINCT (EBELN, EBELP)) AS items, avg(GDdays) AS avg_gddays
+FROM m GROUP BY ERNAM"""

@@ -279,3 +279,18 @@ FROM j GROUP BY RBKPKEY, BUKRS"""
 PAYMENT_MART_SQL = f"""
 WITH l AS ({PAYMENT_DOCUMENT_LINKS_SQL}), r AS ({INVOICE_ROLLUP_SQL})
 SELECT l.*, r.* EXCLUDE (RBKPKEY, BUKRS) FROM l JOIN r ON l.RBKPKEY = r.RBKPKEY AND l.BUKRS = r.BUKRS"""
+
+UNPAID_INVOICE_BACKLOG_SQL = f"""
+WITH t AS ({_TIMELINESS_SQL})
+SELECT BUKRS, CAST(year(invoicetime) AS INTEGER) AS year, count(*) AS lines,
+       count(DISTINCT (GJAHR, BELNR)) AS documents, min(invoicetime) AS oldest,
+       coalesce(sum(DMBTR), 0.0) AS amount
+FROM t WHERE SHKZG = 'H' AND paytime IS NULL GROUP BY 1, 2"""
+
+PAYMENTS_WITHOUT_DELIVERY_SQL = f"""
+WITH l AS ({PAYMENT_DOCUMENT_LINKS_SQL}), r AS ({INVOICE_ROLLUP_SQL}), b AS ({INVOICE_ITEM_BRIDGE_SQL})
+SELECT l.RBKPKEY, l.BUKRS, l.BUZEI, l.SHKZG, l.invoicetime, l.paytime, l.isearly,
+       CASE WHEN l.RBKPKEY IS NULL OR NOT EXISTS (SELECT 1 FROM b WHERE b.RBKPKEY = l.RBKPKEY) THEN 'no_invoice'
+            WHEN NOT EXISTS (SELECT 1 FROM r WHERE r.RBKPKEY = l.RBKPKEY) THEN 'not_delivered'
+            ELSE 'other_company' END AS reason
+FROM l WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.RBKPKEY = l.RBKPKEY AND r.BUKRS = l.BUKRS)"""

@@ -35,6 +35,11 @@ CASES = {
     "join_cardinality_audit": (jobs.join_cardinality_audit, payment.JOIN_CARDINALITY_AUDIT_SQL),
     "invoice_rollup": (jobs.invoice_rollup, payment.INVOICE_ROLLUP_SQL),
     "payment_mart_build": (jobs.payment_mart_build, payment.PAYMENT_MART_SQL),
+    "monthly_lead_time_trend": (jobs.monthly_lead_time_trend, delivery.MONTHLY_LEAD_TIME_TREND_SQL),
+    "material_group_change_intensity": (jobs.material_group_change_intensity, delivery.MATERIAL_GROUP_CHANGE_INTENSITY_SQL),
+    "requester_lead_time": (jobs.requester_lead_time, delivery.REQUESTER_LEAD_TIME_SQL),
+    "unpaid_invoice_backlog": (jobs.unpaid_invoice_backlog, payment.UNPAID_INVOICE_BACKLOG_SQL),
+    "payments_without_delivery": (jobs.payments_without_delivery, payment.PAYMENTS_WITHOUT_DELIVERY_SQL),
 }
 
 
