@@ -8,7 +8,7 @@ from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog
 from purchaselens.plans import delivery, payment
-from tests.conftest import as_multiset, data_dir, duckdb_rows
+from tests.conftest import data_dir, duckdb_rows, same_rows
 
 CASES = {
     "activity_flags": (jobs.activity_flags, eventlog.ACTIVITY_FLAGS_SQL),
@@ -50,4 +50,4 @@ def test_query_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     got = job(spark, folder).collect()
     want = duckdb_rows(sql, folder, EXTRACTS)
-    assert as_multiset(got) == as_multiset(want)
+    assert same_rows(got, want)
