@@ -156,3 +156,16 @@ REQUESTER_LEAD_TIME_SQL = f"""
 WITH m AS ({DELIVERY_MART_SQL})
 SELECT ERNAM, count(*) AS rows, count(DISTINCT (EBELN, EBELP)) AS items, avg(GDdays) AS avg_gddays
 FROM m GROUP BY ERNAM"""
+
+DELIVERY_FEATURES_SQL = f"""
+WITH m AS ({DELIVERY_MART_SQL})
+SELECT X_CASE_KEY, EBELN, EBELP,
+       CASE WHEN BUKRS IN ({", ".join(f"'{c}'" for c in DELIVERY_RARE_COMPANIES)}) THEN '{MERGED_COMPANY}'
+            ELSE BUKRS END AS BUKRS,
+       createtime, GDdays, NETPR,
+       CAST(CASE WHEN PSTYP IN ({", ".join(str(c) for c in MERGED_ITEM_CATEGORIES)}) THEN {MERGED_ITEM_CATEGORY}
+                 ELSE PSTYP END AS INTEGER) AS PSTYP,
+       ERNAM, {_CHANGE_TOTAL_SQL} AS change, CAST(year(createtime) AS INTEGER) AS year,
+       CAST(month(createtime) AS INTEGER) AS month, dayname(createtime) AS dayofweek,
+       CASE WHEN GDdays > -1 THEN ln(1 + GDdays) END AS logGDdays
+FROM m WHERE GDdays IS NOT NULL"""

@@ -294,3 +294,17 @@ SELECT l.RBKPKEY, l.BUKRS, l.BUZEI, l.SHKZG, l.invoicetime, l.paytime, l.isearly
             WHEN NOT EXISTS (SELECT 1 FROM r WHERE r.RBKPKEY = l.RBKPKEY) THEN 'not_delivered'
             ELSE 'other_company' END AS reason
 FROM l WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.RBKPKEY = l.RBKPKEY AND r.BUKRS = l.BUKRS)"""
+
+
+def _merge_sql(column: str, values, merged: str) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return f"CASE WHEN {column} IN ({listed}) THEN '{merged}' ELSE {column} END"
+
+
+PAYMENT_FEATURES_SQL = f"""
+WITH m AS ({PAYMENT_MART_SQL})
+SELECT RBKPKEY, {_merge_sql("BUKRS", PAYMENT_RARE_COMPANIES, MERGED_COMPANY)} AS BUKRS, BUZEI, SHKZG, ZBD1T,
+       invoicetime, coalesce(isearly, 0) AS isearly, numitems, dcountMATKL, dcountERNAM, sumNETPR,
+       {" + ".join(SUM_CHANGE_COLUMNS)} AS sumchange, CAST(year(invoicetime) AS INTEGER) AS year,
+       CAST(month(invoicetime) AS INTEGER) AS month, dayname(invoicetime) AS dayofweek
+FROM m WHERE year(invoicetime) > {PAYMENT_YEAR_CUTOFF}"""

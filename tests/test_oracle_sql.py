@@ -40,6 +40,8 @@ CASES = {
     "requester_lead_time": (jobs.requester_lead_time, delivery.REQUESTER_LEAD_TIME_SQL),
     "unpaid_invoice_backlog": (jobs.unpaid_invoice_backlog, payment.UNPAID_INVOICE_BACKLOG_SQL),
     "payments_without_delivery": (jobs.payments_without_delivery, payment.PAYMENTS_WITHOUT_DELIVERY_SQL),
+    "payment_features": (jobs.payment_features, payment.PAYMENT_FEATURES_SQL),
+    "delivery_features": (jobs.delivery_features, delivery.DELIVERY_FEATURES_SQL),
 }
 
 
