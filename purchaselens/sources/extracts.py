@@ -138,3 +138,15 @@ def duplicate_row_report(extracts: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     return out.select("table", "rows", "distinct_rows",
                       (F.col("rows") - F.col("distinct_rows")).alias("repeated"), "max_copies")
+
+
+# SQL statement of the duplicate-row report over the extracts as tables (DuckDB dialect), used to
+# check the DataFrame plan above.
+
+def _duplicate_rows_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS \"table\", coalesce(sum(c), 0) AS rows, count(*) AS distinct_rows, "
+            f"coalesce(sum(c), 0) - count(*) AS repeated, coalesce(max(c), 0) AS max_copies "
+            f"FROM (SELECT *, count(*) AS c FROM {table} GROUP BY ALL)")
+
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(_duplicate_rows_sql(t) for t in EXTRACTS)

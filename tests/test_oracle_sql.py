@@ -8,6 +8,7 @@ from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog
 from purchaselens.plans import delivery, payment
+from purchaselens.sources import extracts
 from tests.conftest import data_dir, duckdb_rows, same_rows
 
 CASES = {
@@ -42,6 +43,7 @@ CASES = {
     "payments_without_delivery": (jobs.payments_without_delivery, payment.PAYMENTS_WITHOUT_DELIVERY_SQL),
     "payment_features": (jobs.payment_features, payment.PAYMENT_FEATURES_SQL),
     "delivery_features": (jobs.delivery_features, delivery.DELIVERY_FEATURES_SQL),
+    "duplicate_row_report": (jobs.duplicate_row_report, extracts.DUPLICATE_ROW_REPORT_SQL),
 }
 
 
