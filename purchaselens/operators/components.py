@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
     Nodes are compared by their natural order (text order for strings).
     Self-loops and repeated edges change nothing. An edge with a null end
-    links nothing; its other end stays a node of its own. Raises if the graph has not settled after ``max_rounds``.
+    links nothing; its other end stays a node of its own. Raises if the
+    graph has not settled after ``max_rounds``.
     """
     cur = (edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
            .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct())
