@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchaselens.llm.toxicity import held_out
+from purchaselens.llm.holdout import held_out
 from purchaselens.llm.words import breaks, mix, text_slices, word_bounds, word_hashes
 
 #: Kinds of bytes whose share of the text is a statistic.

@@ -19,14 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purchaselens.llm.holdout import held_out
 from purchaselens.llm.words import AT_PUNCTUATION, text_slices, word_hashes
 
 
-def held_out(id_column: str, folds: int, fold: int) -> Column:
-    """Whether crc32 of the id as text falls in the fold that training leaves out (a null id does not)."""
-    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 @dataclass
 class ToxicityModel:
     """Weights of the chosen words, by sorted word hash."""
