@@ -57,7 +57,9 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     some = np.maximum(words, 1)
     mean = np.diff(length[firsts]) / some
     lines, line_firsts = word_hashes(data, offsets, _AT_LINES)
-    pairs = mix(hashes + np.append(hashes[1:], np.zeros(min(1, len(hashes)), np.uint64)) * np.uint64(3))
+    following = np.roll(hashes, -1)
+    following[firsts[1:][words > 0] - 1] = 0
+    pairs = mix(hashes + following * np.uint64(3))
     return np.column_stack([
         np.log1p(size), np.log1p(words), counts[:, :len(KINDS) + 1] / np.maximum(size, 1)[:, None], mean,
         np.sqrt(np.maximum(0, np.diff(square[firsts]) / some - mean**2)), np.diff(marked[firsts]) / some,

@@ -7,7 +7,7 @@ share of it that the class prior says is toxic. When that difference turns
 negative, the model has begun to overfit, and the step goes the other way.
 
 Features are the presence of single words (letters and digits, A-Z as a-z), of
-which training keeps those whose frequency differs most between the two groups.
+which training keeps those that toxic texts hold clearly more often.
 """
 
 from __future__ import annotations
@@ -44,8 +44,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
-def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int) -> np.ndarray:
-    """Sorted hashes of the words whose document frequencies differ most, by a two-sample z value."""
+def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int, least_z: float = 4.0) -> np.ndarray:
+    """Sorted hashes of the words that toxic texts hold more often, by a two-sample z value."""
     seen = [np.unique(np.concatenate(texts), return_counts=True) for texts in (positive, unlabelled)]
     words = np.union1d(seen[0][0], seen[1][0])
     share = np.zeros((2, len(words)))
@@ -53,13 +53,13 @@ def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], most:
         row[np.searchsorted(words, own)] = counts / len(texts)
     n = np.array([[len(positive)], [len(unlabelled)]])
     pooled = (share * n).sum(0) / n.sum()
-    z = np.abs(share[0] - share[1]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum() + 1e-12)
+    z = (share[0] - share[1]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum() + 1e-12)
     best = np.argsort(-z, kind="stable")[:most]
-    return np.sort(words[best[z[best] > 4]])
+    return np.sort(words[best[z[best] > least_z]])
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
-                            steps: int = 1000, rate: float = 0.05, penalty: float = 1e-5) -> tuple[np.ndarray, float]:
+                            steps: int = 1000, rate: float = 0.05, penalty: float = 3e-6) -> tuple[np.ndarray, float]:
     """Weights and bias of a linear model under the non-negative PU risk with logistic loss (Adam steps)."""
     both = np.vstack((positive, unlabelled)).astype(np.float32)
     both = np.hstack((both, np.ones((len(both), 1), np.float32)))
@@ -83,12 +83,13 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, most_positive: int = 4000,
-          most_unlabelled: int = 10000, most_words: int = 300, prior: float | None = None) -> ToxicityModel:
+          most_unlabelled: int = 10000, most_words: int = 100, prior: float | None = None) -> ToxicityModel:
     """Fit on at most so many toxic and unlabelled documents, the ones with the smallest id hashes.
 
-    ``usable`` says which ids may serve. ``prior`` is the toxic share to expect in
-    unlabelled text; without it, the share among the usable labels is taken.
-    Without a toxic or without an unlabelled document, every text scores 0.
+    ``usable`` says which ids may serve. The unlabelled texts are drawn from all of
+    them, confirmed ones included, so that their toxic share is the corpus's:
+    ``prior``, or without it the share among the usable labels. Without a toxic
+    document every text scores 0.
     """
     labels = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     known = labels.agg(F.avg("toxic").alias("share")).first()["share"]
@@ -96,7 +97,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, most_positive: int
     order = F.xxhash64("doc_id")
     chosen = toxic.orderBy(order).limit(most_positive).withColumn("positive", F.lit(True))
     others = (docs.where(usable & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .join(toxic, "doc_id", "left_anti").orderBy(order).limit(most_unlabelled).withColumn("positive", F.lit(False)))
+              .orderBy(order).limit(most_unlabelled).withColumn("positive", F.lit(False)))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.unionByName(others)), "doc_id")
 
     def vocabulary(batches):
