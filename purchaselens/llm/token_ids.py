@@ -28,30 +28,46 @@ class TextEncoder:
 
     It serves tokenizers that drop white space, or that put one blank at the
     front of the word after it. Both encode a text as the sum of its words, so
-    words are looked up in a bounded table. Where the blanks count, a text with
-    white space that is not a single blank or line break between two words is
-    given to the library as a whole.
+    words are looked up in a bounded table, and a comma or full stop after a
+    letter is a token of its own. Where the blanks count, a text with white space
+    that is not a single blank or line break between two words is given to the
+    library as a whole.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.blanks_count = self._whole(" a") != self._whole("a")
-        self.first = _Known(self._first if self.blanks_count else self._whole, most_words)
+        self.case_counts = self._whole("A") != self._whole("a")
+        self.marks = {mark: self._whole(mark) for mark in ",.\n"}
+        self.first = _Known(self._first, most_words)
         self.later = _Known(self._later, most_words)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _first(self, piece: str) -> bytes | None:
-        return None if not piece or piece[0].isspace() or piece[-1].isspace() else self._whole(piece)
+        if self.blanks_count and (not piece or piece[0].isspace() or piece[-1].isspace()):
+            return None
+        if piece[-1:] in self.marks and piece[-2:-1].isalpha():
+            return self._sum(self.first[piece[:-1]], self.marks[piece[-1]])
+        if not self.case_counts and piece.isascii() and piece != piece.lower():
+            return self.first[piece.lower()]
+        return self._whole(piece)
 
     def _later(self, piece: str) -> bytes | None:
-        word = piece[1:] if piece[:1] == "\n" else piece
-        if not word or word[0].isspace() or word[-1].isspace():
+        if piece[:1] == "\n":
+            return self._sum(self.marks["\n"], self.first[piece[1:]])
+        if not piece or piece[0].isspace() or piece[-1].isspace():
             return None
-        return self._whole(piece if piece[0] == "\n" else " " + piece)
+        if piece[-1] in self.marks and piece[-2:-1].isalpha():
+            return self._sum(self.later[piece[:-1]], self.marks[piece[-1]])
+        return self._whole(" " + piece)
+
+    @staticmethod
+    def _sum(left: bytes | None, right: bytes | None) -> bytes | None:
+        return None if left is None or right is None else left + right
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian uint32 bytes; a null text has none."""
