@@ -35,16 +35,12 @@ BLOCK_SQL = ("shard long, block long, before long, n_ids long, doc_ids array<lon
              "terminals long, rules binary, lengths binary, symbols binary")
 
 
-def frequent_pairs(symbols: np.ndarray, end_id: int, least: int, most: int) -> np.ndarray:
+def choose_pairs(codes: np.ndarray, least: int, most: int) -> np.ndarray:
     """Sorted codes (left << 32 | right) of the commonest pairs that cannot overlap each other."""
-    codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-    slots = (codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)
-    often = np.bincount(slots.view(np.int64), minlength=1 << 18) >= least
-    codes = codes[often[slots] & (symbols[:-1] != end_id) & (symbols[1:] != end_id)]
     codes, counts = np.unique(codes, return_counts=True)
-    codes = codes[np.argsort(-counts, kind="stable")][:np.count_nonzero(counts >= least)][:4 * most]
+    often = np.flatnonzero(counts >= least)
     lefts, rights, chosen = set(), set(), []
-    for code in codes.tolist():
+    for code in codes[often[np.argsort(-counts[often], kind="stable")]][:4 * most].tolist():
         left, right = code >> 32, code & 0xFFFFFFFF
         if left not in rights and right not in lefts and len(chosen) < most:
             lefts.add(left)
@@ -53,24 +49,33 @@ def frequent_pairs(symbols: np.ndarray, end_id: int, least: int, most: int) -> n
     return np.sort(np.array(chosen, np.uint64))
 
 
-def compress(ids: np.ndarray, end_id: int, terminals: int, rounds: int = 8, least: int = 64,
+def compress(ids: np.ndarray, end_id: int, terminals: int, rounds: int = 6, least: int = 64,
              most_rules: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules): each round replaces many frequent pairs at once; rules has one row (left, right) each."""
-    symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
+    symbols, rules, used = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], 0
     for _ in range(rounds):
-        pairs = frequent_pairs(symbols, end_id, least, most_rules) if len(symbols) > 1 else []
+        # Counts by a short hash rule out most pairs before the exact count.
+        slots = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(14)
+        often = np.bincount(slots, minlength=1 << 18) >= least
+        at = np.flatnonzero(often[slots] & (symbols[:-1] != end_id) & (symbols[1:] != end_id))
+        codes = symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        pairs = choose_pairs(codes, least, most_rules)
         if not len(pairs):
             break
-        codes = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         rule = np.minimum(np.searchsorted(pairs, codes), len(pairs) - 1)
         hit = pairs[rule] == codes
-        # Only a pair of equal symbols can overlap itself: in a run of hits every other one counts.
-        place = np.arange(len(hit))
-        hit &= (place - np.maximum.accumulate(np.where(hit, -1, place))) % 2 == 1
-        at = np.flatnonzero(hit)
-        symbols[at] = terminals + sum(map(len, rules)) + rule[at]
-        symbols = np.delete(symbols, at + 1)
+        at, rule = at[hit], rule[hit]
+        # Only a pair of equal symbols can overlap itself: in a run of neighbouring hits every other one counts.
+        place = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) == 1, 0, place))
+        alone = (place - run) % 2 == 0
+        at, rule = at[alone], rule[alone]
+        symbols[at] = terminals + used + rule
+        keep = np.ones(len(symbols), bool)
+        keep[at + 1] = False
+        symbols = symbols[keep]
         rules.append(np.column_stack((pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF))).astype(np.uint32))
+        used += len(pairs)
     return symbols, np.concatenate(rules)
 
 
