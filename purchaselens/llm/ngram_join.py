@@ -125,21 +125,37 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs (a, b) of classes whose full sets are similar enough."""
-    def similar(batches):
-        for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
-            keep = []
-            for x, y in zip(left, right):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate((x, y)))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(common * threshold.denominator >= (len(both) - common) * threshold.numerator)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    left = sets.select(F.col("class").alias("a"), F.col("members").alias("left"), F.col("n").alias("n_a"))
-    right = sets.select(F.col("class").alias("b"), F.col("members").alias("right"), F.col("n").alias("n_b"))
-    fits = (F.least("n_a", "n_b") * threshold.denominator >= F.greatest("n_a", "n_b") * threshold.numerator)
-    return pairs.join(left, "a").join(right, "b").where(fits).select("a", "b", "left", "right").mapInArrow(similar, "a long, b long")
+    """The pairs (a, b) of classes whose full sets are similar enough.
+
+    How many members two sets have in each of 256 ranges already bounds their
+    difference from below, so full sets only travel for pairs that can pass.
+    """
+    def enough(common: float, total: int) -> bool:
+        return common * threshold.denominator >= (total - common) * threshold.numerator
+
+    def possible(x: bytes, y: bytes, total: int) -> bool:
+        apart = np.abs(np.frombuffer(x, np.uint8).astype(np.int16) - np.frombuffer(y, np.uint8)).sum()
+        return enough((total - int(apart)) / 2, total)
+
+    def similar(x: bytes, y: bytes, total: int) -> bool:
+        both = np.sort(np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))))
+        return enough(int((both[1:] == both[:-1]).sum()), total)
+
+    def passing(test):
+        def run(batches):
+            for batch in batches:
+                total = np.add(batch.column("n_a"), batch.column("n_b")).tolist()
+                rows = zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), total)
+                kept = pa.array([test(*row) for row in rows], pa.bool_())
+                yield batch.select(["a", "b"]).filter(kept)
+        return run
+
+    for column, test in (("ranges", possible), ("members", similar)):
+        left = sets.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
+        right = sets.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
+        fits = F.least("n_a", "n_b") * threshold.denominator >= F.greatest("n_a", "n_b") * threshold.numerator
+        pairs = pairs.join(left, "a").join(right, "b").where(fits).mapInArrow(passing(test), "a long, b long")
+    return pairs
 
 
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_passes: int) -> DataFrame:
@@ -147,6 +163,7 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
     spark = members.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     labels = members.select("class").distinct().withColumn("component", F.col("class"))
+    before = None
     for turn in range(most_passes + 1):
         at = members.join(labels, "class")
         keys = at.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
@@ -156,7 +173,10 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
         if not size["rows"]:
             break
         open_members = at.join(keys.select("key"), "key")
-        rest = turn == most_passes or size["apart"] <= 8 * size["rows"]
+        # Pivots are worth a pass while groups still join; what stays apart then is tried pair by pair.
+        settled = before is not None and size["rows"] > 0.8 * before
+        rest = turn == most_passes or settled or size["apart"] <= 8 * size["rows"]
+        before = size["rows"]
         if rest:
             other = open_members.select("key", F.col("class").alias("b"), F.col("component").alias("of_b"))
             pairs = open_members.join(other, "key").where("class < b and component != of_b").select(F.col("class").alias("a"), "b")
@@ -196,10 +216,12 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
         for _, sets in _sets(batches, ngram):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "members"])
+                 pa.array([np.minimum(np.bincount((s >> np.uint64(56)).view(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+                           for s in sets], pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "ranges", "members"])
 
     one_each = docs.join(first.join(near, "class").select("first"), docs["node"].eqNullSafe(F.col("first"))).select("text", docs["node"])
-    sets = materialize(one_each.mapInArrow(contents, "class long, n long, members binary").dropDuplicates(["class"]))
+    sets = materialize(one_each.mapInArrow(contents, "class long, n long, ranges binary, members binary").dropDuplicates(["class"]))
     labels = _components(members, sets, threshold, most_passes)
     labels = labels.select("class", F.col("component").alias("joined"))
     told = told.join(labels, "class", "left").select(
