@@ -124,6 +124,16 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(slice(-1, None))
 
 
+def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str, buckets: int = 1 << 20) -> DataFrame:
+    """The rows whose value may occur among the wanted ones, before anything is shuffled.
+
+    Values are compared by hash bucket only, so what is broadcast has a fixed
+    largest size; the join that follows decides.
+    """
+    found = wanted.select(F.pmod(F.xxhash64(wanted_column), F.lit(buckets)).alias("bucket")).distinct()
+    return rows.join(F.broadcast(found), F.pmod(F.xxhash64(rows[column]), F.lit(buckets)) == found["bucket"], "left_semi")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough.
 
@@ -151,8 +161,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         return run
 
     for column, test in (("ranges", possible), ("members", similar)):
-        left = sets.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
-        right = sets.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
+        pairs = materialize(pairs)
+        left = _maybe_in(sets, "class", pairs, "a").select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
+        right = _maybe_in(sets, "class", pairs, "b").select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
         fits = F.least("n_a", "n_b") * threshold.denominator >= F.greatest("n_a", "n_b") * threshold.numerator
         pairs = pairs.join(left, "a").join(right, "b").where(fits).mapInArrow(passing(test), "a long, b long")
     return pairs
@@ -220,8 +231,9 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
                            for s in sets], pa.binary()),
                  pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "ranges", "members"])
 
-    one_each = docs.join(first.join(near, "class").select("first"), docs["node"].eqNullSafe(F.col("first"))).select("text", docs["node"])
-    sets = materialize(one_each.mapInArrow(contents, "class long, n long, ranges binary, members binary").dropDuplicates(["class"]))
+    first = materialize(first.join(near, "class").select("first"))
+    one_each = _maybe_in(docs, "node", first, "first").join(first, F.col("node").eqNullSafe(F.col("first")), "left_semi")
+    sets = materialize(one_each.mapInArrow(contents, "class long, n long, ranges binary, members binary"))
     labels = _components(members, sets, threshold, most_passes)
     labels = labels.select("class", F.col("component").alias("joined"))
     told = told.join(labels, "class", "left").select(
