@@ -185,9 +185,9 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
             break
         open_members = at.join(keys.select("key"), "key")
         # Pivots are worth a pass while groups still join; what stays apart then is tried pair by pair.
-        settled = before is not None and size["rows"] > 0.8 * before
+        settled = before is not None and size["apart"] > 0.8 * before
         rest = turn == most_passes or settled or size["apart"] <= 8 * size["rows"]
-        before = size["rows"]
+        before = size["apart"]
         if rest:
             other = open_members.select("key", F.col("class").alias("b"), F.col("component").alias("of_b"))
             pairs = open_members.join(other, "key").where("class < b and component != of_b").select(F.col("class").alias("a"), "b")
@@ -219,7 +219,11 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
     told = materialize(ngram_sets(docs, ngram))
     entries = _keys(docs, ngram, threshold)
     shared = entries.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long")
-    members = materialize(shared)
+    shared = materialize(shared)
+    # Two near copies share most of their keys, and one of the keys with the same members is enough.
+    alike = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"),
+                                      F.bit_xor(F.xxhash64("class", F.lit(1))).alias("again"))
+    members = materialize(shared.join(alike.groupBy("n", "all", "again").agg(F.min("key").alias("key")).select("key"), "key"))
     near = members.select("class").distinct()
     first = told.where("n_shingles > 0").groupBy("class").agg(F.min("node").alias("first"))
 
