@@ -185,7 +185,7 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
             break
         open_members = at.join(keys.select("key"), "key")
         # Pivots are worth a pass while groups still join; what stays apart then is tried pair by pair.
-        settled = before is not None and size["apart"] > 0.8 * before
+        settled = before is not None and size["apart"] > 0.95 * before
         rest = turn == most_passes or settled or size["apart"] <= 8 * size["rows"]
         before = size["apart"]
         if rest:
@@ -206,7 +206,7 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
 
 
 def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fraction = Fraction(4, 5),
-                             id_column: str = "doc_id", text_column: str = "text", most_passes: int = 6) -> DataFrame:
+                             id_column: str = "doc_id", text_column: str = "text", most_passes: int = 12) -> DataFrame:
     """(id, n_shingles, component_id) per document: groups connected by n-gram Jaccard >= threshold.
 
     Words are runs of non-space bytes with A-Z lower-cased; a text with fewer
