@@ -60,14 +60,14 @@ CLASS_THRESHOLD = 0.5
 # Extracts and the columns the downstream jobs need from each.
 EXTRACTS = ["activity", "ekpo", "eban", "ekko", "ekbe", "rseg", "bkpf", "bseg", "rbkp"]
 REQUIRED_COLUMNS = {
-    "activity": ["_CASE_KEY", "EBELN", "EBELP", "ACTIVITY_EN", "EVENTTIME"],
+    "activity": ["_CASE_KEY", "EBELN", "EBELP", "ACTIVITY_EN", "EVENTTIME", "_LOADED"],
     "ekpo": ["EBELN", "EBELP", "BUKRS", "NETPR", "MATNR", "MATKL", "LOEKZ", "PSTYP", "WERKS"],
     "eban": ["EBELN", "EBELP", "ERNAM"],
     "ekko": ["EBELN"],
     "ekbe": ["EBELN", "EBELP"],
     "rseg": ["GJAHR", "BELNR", "EBELN", "EBELP"],
     "bkpf": ["GJAHR", "BELNR", "BUKRS", "RSEG_GJAHR", "RSEG_BELNR", "RBKPKEY"],
-    "bseg": ["GJAHR", "BELNR", "BUKRS", "BLDAT", "AUGDT", "ZBD1T", "SHKZG"],
+    "bseg": ["GJAHR", "BELNR", "BUZEI", "BUKRS", "BLDAT", "AUGDT", "ZBD1T", "SHKZG", "DMBTR"],
     "rbkp": ["GJAHR", "BELNR"],
 }
 # Declared types: numeric columns; every other column is text.

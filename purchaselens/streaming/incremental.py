@@ -15,7 +15,7 @@ import json
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchaselens.constants import CASE_KEY
@@ -55,6 +55,15 @@ class CommitLog:
         return f"{self.root}/{kind}/seq={seq:012d}-{uuid.uuid4().hex[:8]}"
 
 
+def _marker(newest: Column, kind: str) -> Column:
+    """A load time as text that means the same instant in every time zone: UTC microseconds, or plain wall-clock time."""
+    return (F.unix_micros(newest) if kind == "timestamp" else newest).cast("string")
+
+
+def _from_marker(text: str, kind: str) -> Column:
+    return F.timestamp_micros(F.lit(int(text))) if kind == "timestamp" else F.lit(text).cast(kind)
+
+
 class IncrementalDeliveryMart:
     """The delivery mart kept current as activity rows arrive in load batches (by ``_LOADED``).
 
@@ -75,12 +84,12 @@ class IncrementalDeliveryMart:
     def run(self, activity: DataFrame, ekpo: DataFrame, eban: DataFrame, upto: datetime | None = None) -> dict | None:
         last = self.log.last()
         seq = (last["seq"] + 1) if last else 1
-        new = activity
+        new, kind = activity, dict(activity.dtypes)["_LOADED"]
         if last and last.get("loaded_upto"):
-            new = new.where(F.col("_LOADED") > F.lit(datetime.fromisoformat(last["loaded_upto"])))
+            new = new.where(F.col("_LOADED") > _from_marker(last["loaded_upto"], kind))
         if upto is not None:
             new = new.where(F.col("_LOADED") <= F.lit(upto))
-        newest = new.agg(F.max("_LOADED")).first()[0]
+        newest = new.agg(_marker(F.max("_LOADED"), kind)).first()[0]
         if newest is None:
             return last
         part = self.log.new_folder("activity", seq)
@@ -96,12 +105,13 @@ class IncrementalDeliveryMart:
             mart = kept.unionByName(fresh)
         out = self.log.new_folder("mart", seq)
         mart.write.parquet(out)
-        return self.log.commit({"seq": seq, "loaded_upto": newest.isoformat(), "mart": out, "activity": parts})
+        return self.log.commit({"seq": seq, "loaded_upto": newest, "mart": out, "activity": parts})
 
 
 def _fingerprint(df: DataFrame, key: str) -> DataFrame:
     """Per key: row count and an order-independent sum of row hashes (a multiset fingerprint)."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    # The hash skips nulls, so each column's null flag is hashed too: a value that changes columns must show.
+    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_h"))
 
 
