@@ -169,6 +169,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return pairs
 
 
+def _pairs_apart(open_members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of classes that share a key, lie in different components and may be similar enough.
+
+    Each row carries which of 512 ranges hold an odd number of its set's members.
+    Where two sets disagree in that, they differ in a member, so most pairs just
+    below the threshold end inside the join.
+    """
+    sketched = sets.select("class", "n", *[F.col("odd")[i].alias(f"odd{i}") for i in range(8)])
+    rows = open_members.join(sketched, "class")
+    other = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "key"])
+    differ = sum(F.bit_count(F.col(f"odd{i}").bitwiseXOR(F.col(f"odd{i}_b"))) for i in range(8))
+    up, down = threshold.numerator, threshold.denominator
+    return rows.join(other, "key").where(
+        (F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b"))
+        & (F.least("n", "n_b") * down >= F.greatest("n", "n_b") * up)
+        & (differ * (up + down) <= (F.col("n") + F.col("n_b")) * (down - up))
+    ).select(F.col("class").alias("a"), F.col("class_b").alias("b"))
+
+
 def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_passes: int) -> DataFrame:
     """(class, component) of the classes that share keys, from verified links."""
     spark = members.sparkSession
@@ -184,13 +203,14 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
         if not size["rows"]:
             break
         open_members = at.join(keys.select("key"), "key")
-        # Pivots are worth a pass while groups still join; what stays apart then is tried pair by pair.
+        # One pass of pivots joins most groups, and more are worth it while much stays apart and groups still join.
+        # The rest is tried pair by pair.
         settled = before is not None and size["apart"] > 0.95 * before
-        rest = turn == most_passes or settled or size["apart"] <= 8 * size["rows"]
+        few = size["apart"] <= (256 if turn else 8) * size["rows"]
+        rest = turn == most_passes or settled or few
         before = size["apart"]
         if rest:
-            other = open_members.select("key", F.col("class").alias("b"), F.col("component").alias("of_b"))
-            pairs = open_members.join(other, "key").where("class < b and component != of_b").select(F.col("class").alias("a"), "b")
+            pairs = _pairs_apart(open_members, sets, threshold)
         else:
             pivots = open_members.groupBy("key").agg(
                 F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(turn))).alias("pivot"))
@@ -233,11 +253,13 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
                 [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([np.minimum(np.bincount((s >> np.uint64(56)).view(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
                            for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "ranges", "members"])
+                 pa.array([np.packbits(np.bincount((s >> np.uint64(55)).view(np.int64), minlength=512) & 1).view(np.int64)
+                           for s in sets], pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "ranges", "odd", "members"])
 
     first = materialize(first.join(near, "class").select("first"))
     one_each = _maybe_in(docs, "node", first, "first").join(first, F.col("node").eqNullSafe(F.col("first")), "left_semi")
-    sets = materialize(one_each.mapInArrow(contents, "class long, n long, ranges binary, members binary"))
+    sets = materialize(one_each.mapInArrow(contents, "class long, n long, ranges binary, odd array<long>, members binary"))
     labels = _components(members, sets, threshold, most_passes)
     labels = labels.select("class", F.col("component").alias("joined"))
     told = told.join(labels, "class", "left").select(
