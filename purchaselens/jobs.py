@@ -22,6 +22,7 @@ from purchaselens.streaming import incremental as inc
 from purchaselens.streaming import jobs as st
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
+from purchaselens.plans import purchasing as pu
 from purchaselens.session import new_run_dir
 from pyspark.sql import functions as F
 from purchaselens.sources import extracts as ex
@@ -259,6 +260,55 @@ def unpaid_invoice_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     return pm.unpaid_invoice_backlog(_timeliness(spark, source_dir))
 
 
+# Purchasing reports -------------------------------------------------------------
+
+def supplier_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lead time and change counts per vendor and purchasing organisation."""
+    return pu.supplier_lead_time(_delivery_mart(spark, source_dir), _read(spark, source_dir, "ekko"))
+
+
+def supplier_early_payment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid and early lines per vendor."""
+    return pu.supplier_early_payment_rate(_timeliness(spark, source_dir))
+
+
+def receipt_quantity_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ordered against received quantity per order item."""
+    return pu.receipt_quantity_gap(_read(spark, source_dir, "ekpo"), _read(spark, source_dir, "ekbe"))
+
+
+def receipt_log_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goods receipts of the event log against the order history."""
+    return pu.receipt_log_check(_typed(spark, source_dir), _read(spark, source_dir, "ekbe"))
+
+
+def three_way_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced against ordered and received, per order item."""
+    return pu.three_way_match(invoice_line_dedup(spark, source_dir), _read(spark, source_dir, "ekpo"),
+                              _read(spark, source_dir, "ekbe"))
+
+
+def invoice_amount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced against paid amount per invoice."""
+    return pu.invoice_amount_reconciliation(invoice_line_dedup(spark, source_dir), _timeliness(spark, source_dir),
+                                            _read(spark, source_dir, "bkpf"))
+
+
+def group_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciliation groups per number of invoices and order items."""
+    return pu.group_size_distribution(invoice_item_groups(spark, source_dir))
+
+
+def purchase_to_pay_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days of each stage from order to payment, per company."""
+    return pu.purchase_to_pay_cycle(_payment_mart(spark, source_dir))
+
+
+def activity_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which activity directly follows which, how often and after how many days."""
+    return pu.activity_transitions(_typed(spark, source_dir))
+
+
 # Extracts ----------------------------------------------------------------------
 
 def extract_load(spark: SparkSession, source_dir: str) -> DataFrame:

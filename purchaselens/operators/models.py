@@ -126,26 +126,28 @@ def gram_from_row(row, size: int) -> np.ndarray:
     return g
 
 
-def estimable(gram_x: np.ndarray, tol: float = 1e-10) -> list[int]:
+def estimable(gram_x: np.ndarray, constant: float = 1e-12, tol: float = 1e-7) -> list[int]:
     """Indices of columns of X (intercept first) that are not constant or aliased with earlier ones.
 
-    A column is kept when its squared residual after projection on the kept
-    earlier columns is more than ``tol`` of its own squared length.
+    Columns are centred first: a year is nearly parallel to the intercept, which
+    would hide that another column only repeats it. A column is constant when
+    centring leaves no more than ``constant`` of its squared length, and aliased
+    when the kept earlier columns explain all but ``tol`` of what is left.
     """
+    rows = gram_x[0, 0]
+    if rows <= 0:
+        return []
+    centred = gram_x - np.outer(gram_x[0], gram_x[0]) / rows
     keep: list[int] = []
-    for j in range(gram_x.shape[0]):
-        gjj = gram_x[j, j]
-        if gjj <= 0:
+    for j in range(1, len(gram_x)):
+        if centred[j, j] <= constant * gram_x[j, j]:
             continue
-        if keep:
-            gkk = gram_x[np.ix_(keep, keep)]
-            gkj = gram_x[keep, j]
-            resid = gjj - gkj @ np.linalg.lstsq(gkk, gkj, rcond=None)[0]
-        else:
-            resid = gjj
-        if resid > tol * gjj:
+        scale = np.sqrt(np.diag(centred)[[*keep, j]])
+        related = centred[np.ix_([*keep, j], [*keep, j])] / np.outer(scale, scale)
+        explained = related[-1, :-1] @ np.linalg.lstsq(related[:-1, :-1], related[:-1, -1], rcond=None)[0] if keep else 0.0
+        if 1 - explained > tol:
             keep.append(j)
-    return keep
+    return [0, *keep]
 
 
 def kept_terms(design: Design, gram: np.ndarray) -> list[str]:

@@ -9,6 +9,7 @@ import pytest
 from purchaselens import jobs
 from purchaselens.operators.components import connected_components
 from purchaselens.plans import payment as pm
+from purchaselens.plans.purchasing import group_size_distribution
 from tests.conftest import data_dir
 
 
@@ -86,3 +87,10 @@ def test_groups_on_samples(spark, scale):
     assert got.columns == ["RBKPKEY", "group_id", "group_invoices", "group_items"]
     rows = {r.RBKPKEY: (r.group_id, r.group_invoices, r.group_items) for r in got.collect()}
     assert rows == brute_force_groups(bridge)
+
+
+def test_group_sizes_count_each_group_once(spark):
+    groups = spark.createDataFrame(
+        [("a", "a", 2, 3), ("b", "a", 2, 3), ("c", "c", 1, 1), ("d", "d", 1, 1)],
+        "RBKPKEY string, group_id string, group_invoices long, group_items long")
+    assert sorted(map(tuple, group_size_distribution(groups).collect())) == [(1, 1, 2), (2, 3, 1)]

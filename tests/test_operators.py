@@ -185,3 +185,13 @@ def test_aliased_term_is_detected():
     gram_rows = np.array([[1.0, 2.0, 4.0], [1.0, 3.0, 6.0], [1.0, 5.0, 10.0], [1.0, 1.0, 2.0]])
     gram = gram_rows.T @ gram_rows
     assert md.estimable(gram) == [0, 1]
+
+
+def test_month_that_repeats_the_year_gets_no_estimate():
+    """Invoices of one December and the January after it: the month says no more than the year."""
+    rng = np.random.default_rng(4)
+    for _ in range(50):
+        n = int(rng.integers(50, 5000))
+        late = rng.random(n) < 0.5
+        x = np.column_stack([np.ones(n), 2022 + late, np.where(late, 1, 12), rng.normal(5000, 900, n)]).astype(float)
+        assert md.estimable(x.T @ x) == [0, 1, 3]

@@ -7,7 +7,7 @@ import pytest
 from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog
-from purchaselens.plans import delivery, payment
+from purchaselens.plans import delivery, payment, purchasing
 from purchaselens.sources import extracts
 from tests.conftest import data_dir, duckdb_rows, same_rows
 
@@ -44,6 +44,14 @@ CASES = {
     "payment_features": (jobs.payment_features, payment.PAYMENT_FEATURES_SQL),
     "delivery_features": (jobs.delivery_features, delivery.DELIVERY_FEATURES_SQL),
     "duplicate_row_report": (jobs.duplicate_row_report, extracts.DUPLICATE_ROW_REPORT_SQL),
+    "supplier_lead_time": (jobs.supplier_lead_time, purchasing.SUPPLIER_LEAD_TIME_SQL),
+    "supplier_early_payment_rate": (jobs.supplier_early_payment_rate, purchasing.SUPPLIER_EARLY_PAYMENT_RATE_SQL),
+    "receipt_quantity_gap": (jobs.receipt_quantity_gap, purchasing.RECEIPT_QUANTITY_GAP_SQL),
+    "receipt_log_check": (jobs.receipt_log_check, purchasing.RECEIPT_LOG_CHECK_SQL),
+    "three_way_match": (jobs.three_way_match, purchasing.THREE_WAY_MATCH_SQL),
+    "invoice_amount_reconciliation": (jobs.invoice_amount_reconciliation, purchasing.INVOICE_AMOUNT_RECONCILIATION_SQL),
+    "purchase_to_pay_cycle": (jobs.purchase_to_pay_cycle, purchasing.PURCHASE_TO_PAY_CYCLE_SQL),
+    "activity_transitions": (jobs.activity_transitions, purchasing.ACTIVITY_TRANSITIONS_SQL),
 }
 
 
