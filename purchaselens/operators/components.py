@@ -18,28 +18,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purchaselens.session import materialize
+from purchaselens.session import compact, materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, partitions: int) -> DataFrame:
     """Link every neighbour larger than a node to the smallest node of its closed neighbourhood."""
     adj = _both_ways(edges)
     least = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (adj.where(F.col("v") > F.col("u")).join(least, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .coalesce(partitions).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, partitions: int) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     least = down.groupBy("u").agg(F.min("v").alias("m"))
     moved = down.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), "m")
     return (moved.unionByName(least).select(F.col("u"), F.col("m").alias("v"))
-            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+            .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+            .coalesce(partitions).distinct())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -63,11 +65,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
            .select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).distinct())
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
     nodes = nodes.where(F.col("node").isNotNull()).distinct()
-    cur = materialize(cur)
+    cur = compact(materialize(cur))
+    partitions = cur.rdd.getNumPartitions()
     for _ in range(max_rounds):
         if _is_star_forest(cur):
             break
-        cur = materialize(_small_star(_large_star(cur)))
+        cur = compact(materialize(_small_star(_large_star(cur, partitions), partitions)))
     else:
         raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
     # In a star forest every edge runs from a leaf (u) to its root (v).

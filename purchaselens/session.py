@@ -133,3 +133,12 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def compact(df, rows_per_partition: int = 500_000):
+    """Merge the partitions of a materialized DataFrame down to what its rows need.
+
+    A small result of a wide shuffle would otherwise feed each later step as
+    hundreds of nearly empty tasks, each writing a block for every other.
+    """
+    return df.coalesce(max(1, -(-df.count() // rows_per_partition)))
