@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from purchaselens.llm.words import mix, shingle_sets, text_slices, word_hashes
 from purchaselens.operators.components import connected_components
-from purchaselens.session import materialize
+from purchaselens.session import compact, materialize
 
 
 def size_bands(threshold: Fraction, largest: int) -> tuple[list[int], list[int]]:
@@ -161,7 +161,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
         return run
 
     for column, test in (("ranges", possible), ("members", similar)):
-        pairs = materialize(pairs)
+        pairs = compact(materialize(pairs))
         left = _maybe_in(sets, "class", pairs, "a").select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
         right = _maybe_in(sets, "class", pairs, "b").select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
         fits = F.least("n_a", "n_b") * threshold.denominator >= F.greatest("n_a", "n_b") * threshold.numerator
@@ -216,10 +216,10 @@ def _components(members: DataFrame, sets: DataFrame, threshold: Fraction, most_p
                 F.min_by(F.struct("class", "component"), F.xxhash64("class", F.lit(turn))).alias("pivot"))
             pairs = (open_members.join(pivots, "key").where("component != pivot.component")
                      .select(F.least("class", "pivot.class").alias("a"), F.greatest("class", "pivot.class").alias("b")))
-        links = materialize(links.unionByName(_verified(pairs.distinct(), sets, threshold)))
+        links = compact(materialize(links.unionByName(_verified(pairs.distinct(), sets, threshold))))
         found = connected_components(links, "a", "b").withColumnRenamed("node", "class")
-        labels = materialize(members.select("class").distinct().join(found, "class", "left")
-                             .select("class", F.coalesce("component", "class").alias("component")))
+        labels = compact(materialize(members.select("class").distinct().join(found, "class", "left")
+                                     .select("class", F.coalesce("component", "class").alias("component"))))
         if rest:
             break
     return labels
@@ -239,11 +239,12 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
     told = materialize(ngram_sets(docs, ngram))
     entries = _keys(docs, ngram, threshold)
     shared = entries.repartition("key").sortWithinPartitions("key", "class").mapInArrow(_shared, "key long, class long")
-    shared = materialize(shared)
+    shared = compact(materialize(shared))
     # Two near copies share most of their keys, and one of the keys with the same members is enough.
     alike = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("class")).alias("all"),
                                       F.bit_xor(F.xxhash64("class", F.lit(1))).alias("again"))
-    members = materialize(shared.join(alike.groupBy("n", "all", "again").agg(F.min("key").alias("key")).select("key"), "key"))
+    members = compact(materialize(
+        shared.join(alike.groupBy("n", "all", "again").agg(F.min("key").alias("key")).select("key"), "key")))
     near = members.select("class").distinct()
     first = told.where("n_shingles > 0").groupBy("class").agg(F.min("node").alias("first"))
 
@@ -259,7 +260,8 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
 
     first = materialize(first.join(near, "class").select("first"))
     one_each = _maybe_in(docs, "node", first, "first").join(first, F.col("node").eqNullSafe(F.col("first")), "left_semi")
-    sets = materialize(one_each.mapInArrow(contents, "class long, n long, ranges binary, odd array<long>, members binary"))
+    sets = one_each.mapInArrow(contents, "class long, n long, ranges binary, odd array<long>, members binary")
+    sets = compact(materialize(sets), rows_per_partition=10_000)
     labels = _components(members, sets, threshold, most_passes)
     labels = labels.select("class", F.col("component").alias("joined"))
     told = told.join(labels, "class", "left").select(
