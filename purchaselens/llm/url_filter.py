@@ -85,13 +85,12 @@ def cut_words(part: str, values: dict[str, float], unknown: float) -> list[str]:
 
 
 def host_words(hosts: DataFrame, counts: DataFrame, longest: int = 20) -> DataFrame:
-    """(host, token) for the words of each distinct host, the last two labels left out if there are more.
+    """(host, token) for the words of each distinct host.
 
+    All labels count: a site's own name can stand at any depth, and endings such as ``.casino`` are words too.
     Words of up to ``longest`` letters are looked for.
     """
-    labels = F.split("host", r"\.")
-    named = F.when(F.size(labels) > 2, F.slice(labels, 1, F.size(labels) - 2)).otherwise(labels)
-    parts = hosts.withColumn("part", F.explode(F.split(F.array_join(named, "."), "[^a-z]+"))).where("part != ''").select("host", "part")
+    parts = hosts.withColumn("part", F.explode(F.split("host", "[^a-z]+"))).where("part != ''").select("host", "part")
     names = parts.select("part").distinct()
     spots = names.select("part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("at"))
     pieces = spots.select("part", F.explode(F.transform(

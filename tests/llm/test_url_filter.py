@@ -48,6 +48,18 @@ def test_joined_names_are_cut_and_judged(spark):
     assert [got[len(urls) + i] for i in range(4)] == list(new.values())
 
 
+def test_names_below_a_subdomain_are_judged(spark):
+    good = ["garden", "history", "school", "music", "river"]
+    urls = [f"https://www.{a}-{b}.com/{i}" for i, (a, b) in enumerate((a, b) for a in good for b in good if a != b)]
+    urls += [f"https://www.{a}-{b}.com/{i}" for i, (a, b) in enumerate([("super", "casino"), ("cheap", "pills"), ("quick", "loans")])]
+    new = {"https://www.cheappills.com/": "block", "https://m.supercasino.net/": "block", "https://www.shop.quickloans.co.uk/": "block",
+           "https://www.riverschool.com/": "allow", "https://m.musicgarden.org/": "allow"}
+    rows = [(i, u, "") for i, u in enumerate([*urls, *new])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages, rules=()).collect()}
+    assert [got[len(urls) + i] for i in range(len(new))] == list(new.values())
+
+
 def test_words_of_a_name():
     values = {"cheap": -3.0, "pills": -4.0, "pill": -4.0, "s": -9.0, "he": -2.0}
     assert cut_words("cheappills", values, -12.0) == ["cheap", "pills"]
