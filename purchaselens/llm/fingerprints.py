@@ -1,11 +1,12 @@
 """Document fingerprints from closed syncmers, with DataFrame functions only.
 
-A k-mer is a run of ``k`` neighbouring units, and a unit is a word (or a
-character, where a text has too few words). Each k-mer holds ``k - s + 1``
-shorter runs of ``s`` units. It is a closed syncmer when the run with the
-smallest hash is its first or its last one. That depends on the k-mer alone and
-not on the text around it, so an edit changes only the syncmers that overlap it,
-and the others stay as anchors by which two texts can be matched by position.
+A k-mer is a run of ``k`` neighbouring characters, blanks left out. Characters
+serve texts of every length and script alike, so any two texts can be compared.
+Each k-mer holds ``k - s + 1`` shorter runs of ``s`` characters. It is a closed
+syncmer when the run with the smallest hash is its first or its last one. That
+depends on the k-mer alone and not on the text around it, so an edit changes only
+the syncmers that overlap it, and the others stay as anchors by which two texts
+can be matched by position.
 
 A fingerprint is the sorted list of a text's smallest syncmer hashes, each as
 eight hex digits, so it has a fixed largest size and is compared without the text.
@@ -24,45 +25,36 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def text_units(text: Column, k: int) -> Column:
-    """The words of a text, or its characters where it has fewer than ``3 * k`` words; null and blank texts have none."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^\s+|\s+$", "")
-    return _let(trimmed, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(
-        _let(F.split(t, r"\s+"), lambda words: F.when(F.size(words) >= 3 * k, words).otherwise(F.split(t, "")))))
-
-
-def syncmer_anchors(text: Column, k: int = 5, s: int = 2) -> Column:
+def syncmer_anchors(text: Column, k: int = 8, s: int = 5) -> Column:
     """array<struct<position int, hash bigint>>: the closed syncmers of a text, in text order.
 
-    ``position`` is the k-mer's first unit, from 0. A text with fewer than
-    ``k`` units is one anchor at 0.
+    ``position`` is the k-mer's first character, from 0, blanks not counted. K-mers
+    may stand out by ``k - s`` characters at both ends of the text, so that short
+    texts have enough of them. A text without any closed syncmer is one anchor at
+    0; null and blank texts have none.
     """
     edge = k - s
 
-    def pick(units: Column) -> Column:
-        singles = F.transform(units, lambda u: F.xxhash64(u))
-
-        def from_runs(runs: Column) -> Column:
-            def closed(hash_: Column, i: Column) -> Column:
-                inner = F.least(*[F.get(runs, i + j) for j in range(1, edge)]) if edge > 2 else F.get(runs, i + 1)
-                ends = F.least(hash_, F.get(runs, i + edge))
-                return F.when((i + edge < F.size(runs)) & (ends <= inner), F.struct(
-                    i.alias("position"), F.xxhash64(hash_, *[F.get(runs, i + j) for j in range(s, edge, s)],
-                                                    F.get(runs, i + edge)).alias("hash")))
-            return F.filter(F.transform(runs, closed), lambda a: a.isNotNull())
-
-        def runs_of(hashes: Column) -> Column:
-            return F.transform(F.slice(hashes, 1, F.size(hashes) - (s - 1)),
-                               lambda h, i: F.xxhash64(h, *[F.get(hashes, i + j) for j in range(1, s)]))
+    def anchors(letters: Column) -> Column:
+        padded = F.concat(F.lit(" " * edge), letters, F.lit(" " * edge))
+        runs = F.transform(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{s}}}))."), F.lit(1)), lambda run: F.xxhash64(run))
+        whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(letters).alias("hash")))
+        found = _let(_let(runs, closed_runs), lambda a: F.when(F.size(a) > 0, a).otherwise(whole))
+        return F.when(letters == "", F.array().cast("array<struct<position:int,hash:bigint>>")).otherwise(found)
 
-        short = F.when(F.size(units) > 0, F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(units).alias("hash"))))
-        short = F.coalesce(short, F.array().cast("array<struct<position:int,hash:bigint>>"))
-        return F.when(F.size(units) < k, short).otherwise(_let(_let(singles, runs_of), from_runs))
+    def closed_runs(runs: Column) -> Column:
+        def closed(hash_: Column, i: Column) -> Column:
+            inner = F.least(*[F.get(runs, i + j) for j in range(1, edge)]) if edge > 2 else F.get(runs, i + 1)
+            ends = F.least(hash_, F.get(runs, i + edge))
+            return F.when((i + edge < F.size(runs)) & (ends <= inner), F.struct(
+                (i - edge).alias("position"), F.xxhash64(hash_, *[F.get(runs, i + j) for j in range(s, edge, s)],
+                                                         F.get(runs, i + edge)).alias("hash")))
+        return F.filter(F.transform(runs, closed), lambda a: a.isNotNull())
 
-    return _let(text_units(text, k), pick)
+    return _let(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", ""), anchors)
 
 
-def fingerprint(text: Column, size: int = 64, k: int = 5, s: int = 2) -> Column:
+def fingerprint(text: Column, size: int = 64, k: int = 8, s: int = 5) -> Column:
     """The text's fingerprint as a string of hex digits; empty for a null, empty or blank text."""
     hashes = F.transform(syncmer_anchors(text, k, s), lambda a: F.substring(F.lpad(F.hex(a["hash"]), 16, "0"), 1, 8))
     return F.array_join(F.slice(F.sort_array(F.array_distinct(hashes)), 1, size), "")

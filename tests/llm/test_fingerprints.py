@@ -53,11 +53,23 @@ def test_anchors_do_not_depend_on_context(spark):
     frame = spark.createDataFrame([(" ".join(words), " ".join(changed))], "a string, b string")
     row = frame.select(syncmer_anchors(F.col("a")).alias("a"), syncmer_anchors(F.col("b")).alias("b"),
                        likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near")).first()
-    far = lambda anchors: {(x.position, x.hash) for x in anchors if not 96 <= x.position <= 100}
+    at = len("".join(words[:100]))
+    far = lambda anchors: {(x.position, x.hash) for x in anchors if not at - 7 <= x.position < at + 3}
     assert far(row.a) == far(row.b) and len(row.a) > 60
     assert row.near > 0.8
 
 
+def test_length_and_script_do_not_decide_whether_texts_match(spark):
+    rng = random.Random(7)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=6)) for _ in range(60)]
+    signs = "".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(400))
+    pairs = [(" ".join(words[:n]), " ".join(words[:n - 3])) for n in range(6, 40)]
+    pairs += [(signs, signs[:200] + " ".join(words[:40])), (" ".join(words), "\n".join(words))]
+    frame = spark.createDataFrame(pairs, "a string, b string")
+    near = [r[0] for r in frame.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()]
+    assert min(near) > 0.2 and near[-1] == 1
+
+
 def test_empty_and_single_row(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert edited_text_likeness(docs).count() == 0
