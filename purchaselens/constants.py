@@ -70,8 +70,9 @@ REQUIRED_COLUMNS = {
     "bseg": ["GJAHR", "BELNR", "BUZEI", "BUKRS", "BLDAT", "AUGDT", "ZBD1T", "SHKZG", "DMBTR"],
     "rbkp": ["GJAHR", "BELNR"],
 }
-# Declared types: numeric columns; every other column is text.
+# Declared types: numeric columns and load times; every other column is text.
 DOUBLE_COLUMNS = ["NETPR", "MENGE", "ZBD1T", "DMBTR", "WRBTR", "RMWWR"]
 INT_COLUMNS = ["PSTYP"]
+TIMESTAMP_COLUMNS = ["_LOADED"]
 # Date-time text columns, all in the form 'Jan 03 2022 09:00 AM'.
 TIME_TEXT_COLUMNS = ["EVENTTIME", "BLDAT", "AUGDT", "BADAT", "BUDAT", "CPUDT", "AEDAT", "RETDUEDT"]

@@ -23,7 +23,7 @@ from purchaselens.streaming import jobs as st
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
 from purchaselens.plans import purchasing as pu
-from purchaselens.session import new_run_dir
+from purchaselens.session import new_run_dir, read_published
 from pyspark.sql import functions as F
 from purchaselens.sources import extracts as ex
 
@@ -239,6 +239,32 @@ def payment_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish(_payment_mart(spark, source_dir), spark, "payment_mart")
 
 
+def current_delivery_mart(spark: SparkSession) -> DataFrame:
+    """The delivery mart as last published, by whichever job."""
+    return read_published(spark, "delivery_mart")
+
+
+def current_payment_mart(spark: SparkSession) -> DataFrame:
+    """The payment mart as last published, by whichever job."""
+    return read_published(spark, "payment_mart")
+
+
+def marts_from_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write both marts from comma-separated extracts; return the payment mart.
+
+    ``source_dir`` holds ``<extract>.csv`` for each of the nine extracts, in the
+    form that :func:`purchaselens.sources.extracts.read_extract` describes. A file
+    that lacks a column which a job needs is refused before anything is written.
+    """
+    tables = ex.load_extracts(spark, source_dir, fmt="csv")
+    mart = dl.delivery_mart(ev.case_lead_time(ev.activity_typed(tables["activity"])), tables["ekpo"],
+                            dl.requisition_requesters(tables["eban"]))
+    mart = _publish(mart, spark, "delivery_mart")
+    links = pm.payment_document_links(pm.payment_timeliness(tables["bseg"]), tables["bkpf"])
+    bridge = pm.invoice_item_bridge(links, pm.invoice_line_dedup(tables["rseg"]))
+    return _publish(pm.payment_mart(links, pm.invoice_rollup(bridge, mart)), spark, "payment_mart")
+
+
 def payments_without_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment lines the payment mart drops, with the reason."""
     return pm.payments_without_delivery(_links(spark, source_dir), _bridge(spark, source_dir),

@@ -77,6 +77,14 @@ def latest_run_dir(spark: SparkSession, *parts: str) -> str | None:
     return None
 
 
+def read_published(spark: SparkSession, *parts: str):
+    """What a job published last: the output of its newest complete run."""
+    path = latest_run_dir(spark, *parts)
+    if path is None:
+        raise FileNotFoundError(f"no complete run of {'/'.join(parts)} below {job_dir(spark)}")
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for paths handed to Python file functions."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -13,36 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purchaselens.constants import (
-    DOUBLE_COLUMNS, EXTRACTS, INT_COLUMNS, REQUIRED_COLUMNS, TIME_TEXT_COLUMNS,
+    DOUBLE_COLUMNS, EXTRACTS, INT_COLUMNS, REQUIRED_COLUMNS, TIME_TEXT_COLUMNS, TIMESTAMP_COLUMNS,
 )
 from purchaselens.functions.timeparse import parse_event_time
 from purchaselens.session import new_run_dir
 
 
+#: Stands for a quoted empty text while a file is read, since Spark reads an empty field as null.
+_BLANK = "\ue000blank\ue000"
+
+
 def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One extract from ``source_dir``: ``<name>.parquet`` or, for ``fmt='csv'``, ``<name>.csv``.
 
-    CSV is read with a header, every column as text and ``NA`` as null, then
-    typed by name with :func:`apply_declared_types`.
+    A CSV extract is a file, or a folder of part files with the same header. Its
+    columns bind by the names in the header. Nothing between two commas is null, a
+    pair of quotes an empty text, and NA a text like any other. Quoted texts may
+    hold commas, doubled quotes and line breaks; a file with line breaks cannot be
+    split, so a large extract should come in several files. Columns are then typed
+    by name with :func:`apply_declared_types`.
     """
     base = source_dir.rstrip("/")
     if fmt == "parquet":
         return spark.read.parquet(f"{base}/{name}.parquet")
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
-               .option("inferSchema", False).csv(f"{base}/{name}.csv"))
-        return apply_declared_types(raw)
+        raw = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", True)
+               .option("quote", '"').option("escape", '"').option("emptyValue", _BLANK).csv(f"{base}/{name}.csv"))
+        return apply_declared_types(raw.select(*[
+            F.when(F.col(f"`{c}`") == _BLANK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]))
     raise ValueError(f"unknown extract format {fmt!r}")
 
 
 def apply_declared_types(df: DataFrame) -> DataFrame:
-    """Cast the declared numeric columns by name; text that is not a number becomes null."""
+    """Cast the declared columns by name; text that is not a number or a UTC time becomes null."""
     casts: dict = {}
-    for c in df.columns:
+    for c, kind in df.dtypes:
         if c in DOUBLE_COLUMNS:
             casts[c] = F.col(c).try_cast("double")
         elif c in INT_COLUMNS:
             casts[c] = F.col(c).try_cast("int")
+        elif c in TIMESTAMP_COLUMNS and kind == "string":
+            casts[c] = F.concat(F.col(c), F.lit("Z")).try_cast("timestamp")
     if "X_CASE_KEY" in df.columns and "_CASE_KEY" not in df.columns:
         df = df.withColumnRenamed("X_CASE_KEY", "_CASE_KEY")
     return df.withColumns(casts) if casts else df
@@ -56,11 +67,18 @@ def check_required(name: str, df: DataFrame) -> None:
 
 
 def load_extracts(spark: SparkSession, source_dir: str, names=EXTRACTS, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All extracts by lower-case name, checked for their required columns."""
+    """All extracts by lower-case name, checked for their required columns.
+
+    The columns of CSV files come in one order, whatever that of the files: the
+    required ones as listed, then the others by name.
+    """
     out = {}
     for name in names:
         df = apply_declared_types(read_extract(spark, source_dir, name, fmt))
         check_required(name, df)
+        if fmt == "csv":
+            needed = REQUIRED_COLUMNS.get(name, [])
+            df = df.select(*needed, *sorted(c for c in df.columns if c not in needed))
         out[name] = df
     return out
 
