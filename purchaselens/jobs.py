@@ -23,7 +23,7 @@ from purchaselens.streaming import jobs as st
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
 from purchaselens.plans import purchasing as pu
-from purchaselens.session import new_run_dir, read_published
+from purchaselens.session import materialize, new_run_dir, read_published
 from pyspark.sql import functions as F
 from purchaselens.sources import extracts as ex
 
@@ -415,7 +415,7 @@ def approx_early_payment_auc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def early_payment_cv_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five-fold cross-validated accuracy of the classifier."""
-    m = ep.EarlyPaymentModel(_payment_features(spark, source_dir))
+    m = ep.EarlyPaymentModel(_payment_features(spark, source_dir), folds=True)
     out = spark.createDataFrame(m.cv_accuracy().collect(), "folds int, rows bigint, cv_accuracy double")
     m.release()
     return out
@@ -426,6 +426,29 @@ def early_payment_model_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return ep.model_run(_payment_features(spark, source_dir))[0]
 
 
+def early_payment_fit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deviances, degrees of freedom and AIC of the classifier."""
+    m = ep.EarlyPaymentModel(_payment_features(spark, source_dir))
+    out = m.fit_summary()
+    m.release()
+    return out
+
+
+def early_payment_level_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category levels with only one outcome, which leave the classifier without a finite estimate."""
+    return ep.level_check(_payment_features(spark, source_dir))
+
+
+def open_invoice_payment_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which unpaid lines will be paid early, by a classifier that learned from settled lines only."""
+    mart = materialize(_payment_mart(spark, source_dir))
+    m = ep.EarlyPaymentModel(pm.payment_features(mart.where("isearly is not null")))
+    m.release()
+    path = new_run_dir(spark, "open_invoice_model") + "/model.json"
+    m.model.save(spark, path)
+    return ep.payment_forecast(pm.payment_features(mart.where("paytime is null")), md.Model.load(spark, path))
+
+
 def term_roc_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact ROC curve of the payment term as a score for early payment."""
     return ep.term_roc_curve(_timeliness(spark, source_dir))
@@ -449,6 +472,24 @@ def lead_time_ols_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def lead_time_fit_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Residual quartiles, adjusted R squared and F test of the lead-time regression."""
+    m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
+    out = m.fit_summary()
+    m.release()
+    return out
+
+
+def open_item_delivery_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When order items without a goods receipt will arrive, by the stored lead-time model."""
+    m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
+    m.release()
+    path = new_run_dir(spark, "open_item_model") + "/model.json"
+    m.model.save(spark, path)
+    items = lt.open_items(_typed(spark, source_dir), _read(spark, source_dir, "ekpo"), dl.requisition_requesters(_read(spark, source_dir, "eban")))
+    return lt.delivery_forecast(items, md.Model.load(spark, path))
+
+
 def lead_time_glm_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deviance, dispersion and AIC of the lead-time model as a Gaussian GLM."""
     m = lt.LeadTimeModel(_delivery_features(spark, source_dir))
@@ -485,7 +526,7 @@ def cross_validated_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     the fold-size-weighted mean.
     """
     parts = []
-    for name, model, cost in (("early_payment", ep.EarlyPaymentModel(_payment_features(spark, source_dir)),
+    for name, model, cost in (("early_payment", ep.EarlyPaymentModel(_payment_features(spark, source_dir), folds=True),
                                md.cost_accuracy),
                               ("lead_time", lt.LeadTimeModel(_delivery_features(spark, source_dir)), md.cost_mae)):
         per_fold = model.cross_validated_cost(cost).collect()

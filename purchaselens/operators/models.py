@@ -1,32 +1,39 @@
-"""Model frames, design matrices, MLlib fits and cross-validation.
+"""Model frames, design matrices, least-squares and logistic fits, and cross-validation.
 
 A model is described by a :class:`ModelSpec`: a label, categorical terms
 (baseline-coded against their first level) and numeric terms given as column
-expressions. The design is built as plain columns, so scoring a fitted model
-is one column expression evaluated inside whole-stage code generation.
-
-Constant and aliased terms are found before fitting from the Gram matrix
-X'X, aggregated on the executors in one pass (a p x p result, p being the
-number of terms); they get no estimate, as in a least-squares fit that
-pivots them out. Fits run in MLlib: ``LinearRegression`` with the normal
-equations for least squares, and ``GeneralizedLinearRegression`` (IRLS) for
-the logistic and Gaussian models.
+expressions. The frame of a model stays narrow: one column per term, with a
+level's number instead of its dummies. Tasks turn each Arrow batch of it into a
+matrix and send back one set of sums, so nothing but p x p results reaches the
+Spark driver, p being the number of coefficients.
+
+Least squares needs one pass: the sums of all folds together give the fit, and
+those without one fold give that fold's refit. The logistic model takes Newton
+steps, and each pass over the frame serves the fit and all its refits at once.
+Terms that are constant, or repeat earlier ones, get no estimate.
+
+A fitted model is stored as JSON with its terms and levels (:class:`Model`) and
+scores rows it has never seen with one column expression.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from purchaselens.session import read_text, write_text
+
 INTERCEPT = "(Intercept)"
+#: Number of the fit on all rows; that of a refit is the fold it leaves out.
+WHOLE = -1
 
 
 @dataclass
@@ -62,68 +69,91 @@ class ModelSpec:
 
 @dataclass
 class Design:
-    """The encoded terms of a model on a given set of rows."""
-
-    spec: ModelSpec
-    levels: dict[str, list]
-    terms: list[str]                 # every term column, intercept excluded, in test order
-    expressions: dict[str, Column]   # term name -> column expression
-
-    def frame(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Rows of ``df`` with their label and term columns (plus ``keep`` columns)."""
-        return df.select(*keep, F.col(self.spec.label).cast("double").alias("_label"),
-                         *[self.expressions[t].alias(t) for t in self.terms])
+    """The terms of a model on a given set of rows, and how its matrix is laid out.
 
+    ``columns`` pairs every column of the model frame with its number of dummies
+    (0 for a numeric term). Numeric terms enter the matrix minus ``shift`` and
+    divided by ``scale``, which keeps the sums exact for years and large amounts.
+    """
 
-def _level_name(column: str, level) -> str:
-    return f"{column}{level}"
+    levels: dict[str, list]
+    columns: list[tuple[str, int]]
+    terms: list[str]
+    shift: np.ndarray
+    scale: np.ndarray
+
+    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
+        """One row per row of the batch: 1, then every term."""
+        x, at = np.zeros((batch.num_rows, len(self.terms) + 1)), 1
+        x[:, 0] = 1
+        for name, dummies in self.columns:
+            values = batch.column(name).to_numpy(zero_copy_only=False)
+            if dummies:
+                rows = np.flatnonzero(values)
+                x[rows, at + values[rows] - 1] = 1
+            elif dummies == 0:
+                x[:, at] = (values - self.shift[at]) / self.scale[at]
+            at += max(dummies, 0) if dummies else 1
+        return x
+
+    def unscaled(self) -> np.ndarray:
+        """The matrix that turns coefficients of scaled terms into those of the terms themselves."""
+        back = np.diag(1 / self.scale)
+        back[0] -= self.shift / self.scale
+        back[0, 0] = 1
+        return back
+
+
+def numeric_design(frame: DataFrame, terms: Sequence[str]) -> Design:
+    """The design of a frame whose terms are all numeric columns."""
+    return _design({}, [(t, 0) for t in terms], list(terms), frame.agg(*_spread({t: F.col(t) for t in terms})).first())
+
+
+def _spread(numeric: Mapping[str, Column]) -> list[Column]:
+    return [x for i, c in enumerate(numeric.values())
+            for x in (F.avg(c).alias(f"_mean{i}"), F.stddev_pop(c).alias(f"_spread{i}"))] or [F.lit(0)]
+
+
+def _design(levels: dict[str, list], columns: list[tuple[str, int]], terms: list[str], spread) -> Design:
+    shift, scale, at, number = np.zeros(len(terms) + 1), np.ones(len(terms) + 1), 1, 0
+    for _, dummies in columns:
+        if dummies == 0:
+            shift[at], scale[at] = spread[f"_mean{number}"] or 0.0, spread[f"_spread{number}"] or 1.0
+            number += 1
+        at += max(dummies, 0) if dummies else 1
+    return Design(levels, columns, terms, shift, scale)
 
 
 def build_design(spec: ModelSpec, used: DataFrame) -> Design:
-    """Collect the levels present in the used rows and define every term column.
+    """Collect the levels present in the used rows and the spread of the numeric terms, in one aggregation.
 
-    Levels are read with one aggregation of distinct values per categorical
-    column; their number is bounded by the column's domain, not the rows.
+    The number of levels is bounded by the column's domain, not the rows.
     """
-    levels: dict[str, list] = {}
-    if spec.categorical:
-        row = used.agg(*[F.collect_set(c).alias(c) for c, _ in spec.categorical]).first()
-        for c, numeric_order in spec.categorical:
-            values = [v for v in row[c] if v is not None]
-            levels[c] = sorted(values, key=(float if numeric_order else str))
-    expressions: dict[str, Column] = {}
-    terms: list[str] = []
-    categorical = dict(spec.categorical)
-    for name in spec.term_order():
+    order, categorical = spec.term_order(), dict(spec.categorical)
+    row = used.agg(*[F.collect_set(c).alias(c) for c in categorical],
+                   *_spread({t: spec.numeric[t]() for t in order if t not in categorical})).first()
+    levels = {c: sorted(row[c], key=(float if by_number else str)) for c, by_number in spec.categorical}
+    columns, terms = [], []
+    for name in order:
         if name in categorical:
-            for level in levels[name][1:]:
-                t = _level_name(name, level)
-                terms.append(t)
-                expressions[t] = (F.col(name) == F.lit(level)).cast("double")
+            # A term with one level has no dummies, and -1 says that it is not numeric.
+            columns.append((name, len(levels[name]) - 1 or -1))
+            terms += [f"{name}{level}" for level in levels[name][1:]]
         else:
+            columns.append((name, 0))
             terms.append(name)
-            expressions[name] = spec.numeric[name]().cast("double")
-    return Design(spec, levels, terms, expressions)
+    return _design(levels, columns, terms, row)
 
 
-def gram_columns(terms: Sequence[str]) -> list[Column]:
-    """Sums of products of [1, terms..., label]: the entries of X'X, X'y and y'y."""
-    cols = [F.lit(1.0)] + [F.col(t) for t in terms] + [F.col("_label")]
-    out = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            out.append(F.sum(cols[i] * cols[j]).alias(f"_g{i}_{j}"))
-    return out
+def term_columns(spec: ModelSpec, design: Design) -> dict[str, Column]:
+    """Every term as a column of its own, dummies included."""
+    dummies = {f"{c}{level}": (F.col(c) == F.lit(level)).cast("double") for c, found in design.levels.items() for level in found[1:]}
+    return {t: dummies[t] if t in dummies else spec.numeric[t]().cast("double") for t in design.terms}
 
 
-def gram_from_row(row, size: int) -> np.ndarray:
-    """Rebuild the symmetric matrix from an aggregated row."""
-    g = np.zeros((size, size))
-    for i in range(size):
-        for j in range(i, size):
-            v = row[f"_g{i}_{j}"]
-            g[i, j] = g[j, i] = 0.0 if v is None else float(v)
-    return g
+def level_number(column: str, levels: Sequence) -> Column:
+    """The place of a column's value among the levels, from 0; null for any other value."""
+    return F.element_at(F.create_map(*[x for i, level in enumerate(levels) for x in (F.lit(level), F.lit(i))]), F.col(column))
 
 
 def estimable(gram_x: np.ndarray, constant: float = 1e-12, tol: float = 1e-7) -> list[int]:
@@ -150,144 +180,208 @@ def estimable(gram_x: np.ndarray, constant: float = 1e-12, tol: float = 1e-7) ->
     return [0, *keep]
 
 
-def kept_terms(design: Design, gram: np.ndarray) -> list[str]:
-    """Term names (intercept excluded) that get an estimate, from the full Gram matrix of [1, X, y]."""
-    p = len(design.terms) + 1
-    keep = estimable(gram[:p, :p])
-    return [design.terms[j - 1] for j in keep if j > 0]
-
-
 @dataclass
 class Fit:
-    """Coefficients and summary statistics of one fitted model."""
+    """Coefficients of one fitted model, intercept first; terms without an estimate hold NaN."""
 
-    terms: list[str]                  # estimated terms, intercept excluded
-    intercept: float
-    coefficients: list[float]
-    std_errors: list[float] | None = None   # intercept last, as MLlib reports them
-    statistics: list[float] | None = None   # t or z values, intercept last
-    p_values: list[float] | None = None
-    summary: dict = field(default_factory=dict)
-    model: object = None
-
-    def linear_predictor(self, expressions: Mapping[str, Column]) -> Column:
-        """intercept + sum of coefficient * term, as one column expression (null if a term is null)."""
-        out = F.lit(self.intercept)
-        for t, b in zip(self.terms, self.coefficients):
-            out = out + F.lit(float(b)) * expressions[t]
-        return out
+    estimates: np.ndarray
+    std_errors: np.ndarray
+    summary: dict
+
+    @property
+    def intercept(self) -> float:
+        return float(self.estimates[0])
+
+    @property
+    def coefficients(self) -> list[float]:
+        return self.estimates[1:].tolist()
+
+    @property
+    def parameters(self) -> int:
+        """Estimated coefficients, intercept included."""
+        return int((~np.isnan(self.estimates)).sum())
+
+
+def _finish(design: Design, keep: list[int], beta: np.ndarray, covariance: np.ndarray, summary: dict) -> Fit:
+    """The fit in terms of the unscaled columns, from the estimates of the kept scaled ones."""
+    back = design.unscaled()[np.ix_(keep, keep)]
+    estimates, errors = np.full((2, len(design.terms) + 1), np.nan)
+    estimates[keep] = back @ beta
+    errors[keep] = np.sqrt(np.maximum(np.diag(back @ covariance @ back.T), 0))
+    return Fit(estimates, errors, summary)
+
+
+def _inverse(h: np.ndarray) -> np.ndarray:
+    """Inverse of a sum of squares, after scaling its columns to one length."""
+    length = np.sqrt(np.where(np.diag(h) > 0, np.diag(h), 1))
+    return np.linalg.pinv(h / np.outer(length, length), rcond=1e-13, hermitian=True) / np.outer(length, length)
+
+
+def _summed(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """Add up, over all tasks, the flat arrays that ``run`` makes of a task's batches, one for each number."""
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, values in run(batches).items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), number, np.int32)), pa.array(np.arange(len(values), dtype=np.int32)),
+                                              pa.array(values, pa.float64())], ["number", "cell", "value"])
+
+    found = frame.mapInArrow(cells, "number int, cell int, value double").groupBy("number", "cell").agg(F.sum("value").alias("value")).toArrow()
+    number, cell, value = (found.column(c).to_numpy() for c in ("number", "cell", "value"))
+    return {int(k): value[number == k][np.argsort(cell[number == k])] for k in np.unique(number)}
+
+
+def fold_sums(frame: DataFrame, design: Design) -> dict[int, np.ndarray]:
+    """Per fold, the matrix [1, X, y]'[1, X, y]."""
+    size = len(design.terms) + 2
+
+    def run(batches):
+        held = {}
+        for batch in batches:
+            rows = np.column_stack([design.matrix(batch), batch.column("_label").to_numpy()])
+            fold = batch.column("_fold").to_numpy()
+            for k in np.unique(fold):
+                held[k] = held.get(k, 0) + (rows[fold == k].T @ rows[fold == k]).ravel()
+        return held
+
+    return {k: v.reshape(size, size) for k, v in _summed(frame, run).items()}
+
+
+def solve_least_squares(design: Design, sums: np.ndarray) -> Fit:
+    """Ordinary least squares with intercept from the sums of its rows."""
+    n, keep = sums[0, 0], estimable(sums[:-1, :-1])
+    if not keep:
+        return Fit(np.full(len(sums) - 1, np.nan), np.full(len(sums) - 1, np.nan), {"n": 0, "rss": 0.0, "tss": 0.0, "df_residual": 0})
+    centred = sums - np.outer(sums[0], sums[0]) / n
+    inner = keep[1:]
+    slopes = _inverse(centred[np.ix_(inner, inner)]) @ centred[inner, -1]
+    rss = max(0.0, centred[-1, -1] - slopes @ centred[inner, -1])
+    beta = np.append((sums[0, -1] - sums[0, inner] @ slopes) / n, slopes)
+    free = int(n) - len(keep)
+    spread = _inverse(sums[np.ix_(keep, keep)]) * (rss / free if free > 0 else np.nan)
+    return _finish(design, keep, beta, spread, {"n": int(n), "rss": float(rss), "tss": float(centred[-1, -1]), "df_residual": free})
+
+
+def fit_logistic_models(frame: DataFrame, design: Design, sums: Mapping[int, np.ndarray], numbers: Sequence[int],
+                        max_iter: int = 40, tol: float = 1e-9) -> dict[int, Fit]:
+    """Unpenalised logistic fits by Newton steps: ``WHOLE`` on all rows, any other number without that fold.
+
+    Every pass over the frame serves all fits that still move. A fit has
+    converged when its deviance changes by less than ``tol`` of itself, also where
+    a level with one outcome has no finite estimate; a step that raises the
+    deviance is halved.
+    """
+    total, size = sum(sums.values()), len(design.terms) + 1
+    keep = {k: estimable((total - sums[k] if k in sums else total)[:-1, :-1]) for k in numbers}
+    beta = {k: np.zeros(size) for k in numbers}
+    before, last, done = {k: np.zeros(size) for k in numbers}, {k: math.inf for k in numbers}, {}
+
+    def passed(open_fits: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+        def run(batches):
+            held = {}
+            for batch in batches:
+                x, y, fold = design.matrix(batch), batch.column("_label").to_numpy(), batch.column("_fold").to_numpy()
+                for k, b in open_fits.items():
+                    at = fold != k
+                    eta = x[at] @ b
+                    p = 1 / (1 + np.exp(-np.clip(eta, -700, 700)))
+                    deviance = 2 * np.sum(np.logaddexp(0, eta) - y[at] * eta)
+                    held[k] = held.get(k, 0) + np.concatenate(
+                        [(x[at].T @ (x[at] * (p * (1 - p))[:, None])).ravel(), x[at].T @ (y[at] - p), [deviance]])
+            return held
+        return _summed(frame, run)
+
+    for step in range(1, max_iter + 1):
+        found = passed({k: b for k, b in beta.items() if k not in done})
+        for k, values in found.items():
+            inner, deviance = keep[k], values[-1]
+            if deviance > last[k] * (1 + 1e-12) and step < max_iter:
+                beta[k] = (beta[k] + before[k]) / 2
+                continue
+            inverse = _inverse(values[:size * size].reshape(size, size)[np.ix_(inner, inner)])
+            settled = abs(last[k] - deviance) <= tol * (deviance + 0.1)
+            if settled or step == max_iter:
+                n, ones = int(round((total - sums[k] if k in sums else total)[0, 0])), (total - sums[k] if k in sums else total)[0, -1]
+                shares = [c * math.log(c / n) for c in (ones, n - ones) if c > 0]
+                done[k] = _finish(design, inner, beta[k][inner], inverse, {
+                    "n": n, "deviance": float(deviance), "null_deviance": float(-2 * sum(shares)), "aic": float(deviance) + 2 * len(inner),
+                    "df_residual": n - len(inner), "iterations": step, "converged": bool(settled)})
+                continue
+            before[k], last[k] = beta[k].copy(), deviance
+            beta[k][inner] += inverse @ values[size * size:-1][inner]
+        if not found or len(done) == len(numbers):
+            break
+    for k in set(numbers) - set(done):
+        done[k] = Fit(beta[k] if k in found else np.full(size, np.nan), np.full(size, np.nan),
+                      {"n": 0, "deviance": 0.0, "null_deviance": 0.0, "aic": math.nan, "df_residual": 0, "iterations": max_iter, "converged": False})
+    return done
 
 
 def fit_least_squares(frame: DataFrame, terms: Sequence[str]) -> Fit:
-    """Ordinary least squares with intercept via MLlib's normal-equation solver."""
-    data = VectorAssembler(inputCols=list(terms), outputCol="features").transform(frame)
-    lr = LinearRegression(featuresCol="features", labelCol="_label", solver="normal", regParam=0.0,
-                          elasticNetParam=0.0, standardization=False, fitIntercept=True)
-    model = lr.fit(data)
-    s = model.summary
-    n = s.numInstances
-    rss = s.meanSquaredError * n
-    return Fit(list(terms), float(model.intercept), [float(x) for x in model.coefficients],
-               list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues),
-               {"n": n, "rss": rss, "r2": s.r2, "df_residual": s.degreesOfFreedom}, model)
-
-
-def fit_glm(frame: DataFrame, terms: Sequence[str], family: str, link: str,
-            max_iter: int = 25, tol: float = 1e-6) -> Fit:
-    """Unpenalised generalised linear model with intercept via MLlib's IRLS."""
-    data = VectorAssembler(inputCols=list(terms), outputCol="features").transform(frame)
-    glr = GeneralizedLinearRegression(featuresCol="features", labelCol="_label", family=family, link=link,
-                                      maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True)
-    model = glr.fit(data)
-    s = model.summary
-    summary = {"n": s.numInstances, "iterations": s.numIterations, "converged": s.numIterations < max_iter,
-               "deviance": s.deviance, "null_deviance": s.nullDeviance, "aic": s.aic,
-               "dispersion": s.dispersion, "df_residual": s.residualDegreeOfFreedom,
-               "df_null": s.residualDegreeOfFreedomNull, "rank": s.rank}
-    return Fit(list(terms), float(model.intercept), [float(x) for x in model.coefficients],
-               list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues), summary, model)
-
-
-def coefficient_rows(design: Design, fit: Fit) -> list[tuple]:
-    """(term, estimate, std_error, statistic, p_value) for the intercept and every term; aliased ones null."""
-    rows = []
-    k = len(fit.terms)
-    se = fit.std_errors or [None] * (k + 1)
-    st = fit.statistics or [None] * (k + 1)
-    pv = fit.p_values or [None] * (k + 1)
-    rows.append((INTERCEPT, fit.intercept, _f(se[k]), _f(st[k]), _f(pv[k])))
-    index = {t: i for i, t in enumerate(fit.terms)}
-    for t in design.terms:
-        if t in index:
-            i = index[t]
-            rows.append((t, fit.coefficients[i], _f(se[i]), _f(st[i]), _f(pv[i])))
-        else:
-            rows.append((t, None, None, None, None))
-    return rows
+    """Ordinary least squares of ``_label`` on numeric columns, with intercept."""
+    design = numeric_design(frame, terms)
+    return solve_least_squares(design, sum(fold_sums(frame.withColumn("_fold", F.lit(0)), design).values()))
 
 
-def _f(x):
-    if x is None:
-        return None
-    x = float(x)
-    return None if math.isnan(x) else x
+def fit_logistic(frame: DataFrame, terms: Sequence[str], **settings) -> Fit:
+    """Logistic regression of a 0/1 ``_label`` on numeric columns, with intercept."""
+    frame, design = frame.withColumn("_fold", F.lit(0)), numeric_design(frame, terms)
+    return fit_logistic_models(frame, design, fold_sums(frame, design), [WHOLE], **settings)[WHOLE]
 
 
 @dataclass
 class Prepared:
-    """A model frame ready for fitting: used rows with term columns and folds, persisted."""
+    """A model frame ready for fitting: used rows with term columns and folds, persisted, and their sums per fold."""
 
     design: Design
     frame: DataFrame
-    rows_in: int
-    rows_used: int
-    gram: np.ndarray
-    fold_grams: dict[int, np.ndarray]
+    sums: dict[int, np.ndarray]
+
+    @property
+    def rows_used(self) -> int:
+        return int(round(sum(s[0, 0] for s in self.sums.values())))
 
+    def total(self) -> np.ndarray:
+        size = len(self.design.terms) + 2
+        return sum(self.sums.values()) if self.sums else np.zeros((size, size))
 
-def prepare(spec: ModelSpec, df: DataFrame, keep: Sequence[str] = (), fold: Column | None = None) -> Prepared:
-    """Select the used rows, encode them and aggregate X'X overall and per fold in one pass."""
-    flagged = df.withColumn("_used", spec.source_complete())
-    used = flagged.where("_used")
+
+def prepare(spec: ModelSpec, df: DataFrame, fold: Column | None = None) -> Prepared:
+    """Select the used rows, encode them and add up their sums per fold in one pass."""
+    used = df.where(spec.source_complete())
     design = build_design(spec, used)
-    frame = design.frame(used.withColumn("_fold", fold if fold is not None else F.lit(0)), [*keep, "_fold"])
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-    size = len(design.terms) + 2
-    per_fold = frame.groupBy("_fold").agg(F.count(F.lit(1)).alias("_rows"), *gram_columns(design.terms)).collect()
-    fold_grams = {r["_fold"]: gram_from_row(r, size) for r in per_fold}
-    gram = sum(fold_grams.values()) if fold_grams else np.zeros((size, size))
-    rows_used = int(sum(r["_rows"] for r in per_fold))
-    return Prepared(design, frame, df.count(), rows_used, gram, fold_grams)
+    categorical = dict(spec.categorical)
+    columns = [(level_number(c, design.levels[c]) if design.levels[c] else F.lit(0)).alias(c) if c in categorical
+               else spec.numeric[c]().cast("double").alias(c) for c, _ in design.columns]
+    frame = used.select((fold if fold is not None else F.lit(0)).cast("int").alias("_fold"),
+                        F.col(spec.label).cast("double").alias("_label"), *columns).persist(StorageLevel.MEMORY_AND_DISK)
+    return Prepared(design, frame, fold_sums(frame, design))
 
 
-def cross_validate(prepared: Prepared, fitter: Callable[[DataFrame, list[str]], Fit],
-                   response: Callable[[Column], Column],
-                   costs: Mapping[str, Callable[[Column, Column], Column]], folds: int) -> DataFrame:
-    """Refit on all folds but one, score the held-out fold, and reduce each fold with each cost.
+def cross_validate(prepared: Prepared, refits: Mapping[int, Fit], response: Callable[[Column], Column],
+                   costs: Mapping[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """Score each fold with the refit that left it out, and reduce each fold with each cost.
 
     ``costs`` maps a name to a function of (actual, predicted) columns that
     returns an aggregate expression, so any cost runs inside Spark. Returns
-    one row per fold: fold, rows and one column per cost.
+    one row per fold: fold, rows and one column per cost. A term without an
+    estimate in a refit adds nothing there.
     """
-    design = prepared.design
-    p = len(design.terms) + 1
-    scored = []
-    for k in range(folds):
-        if k not in prepared.fold_grams:
-            continue
-        train_gram = prepared.gram - prepared.fold_grams[k]
-        keep = [design.terms[j - 1] for j in estimable(train_gram[:p, :p]) if j > 0]
-        fit = fitter(prepared.frame.where(F.col("_fold") != k), keep)
-        pred = response(fit.linear_predictor({t: F.col(t) for t in design.terms}))
-        scored.append(prepared.frame.where(F.col("_fold") == k).select("_fold", "_label", pred.alias("_pred")))
-    if not scored:
+    if not prepared.sums:
         raise ValueError("no rows to cross-validate")
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    return union.groupBy(F.col("_fold").alias("fold")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[cost(F.col("_label"), F.col("_pred")).alias(name) for name, cost in costs.items()])
+    design = prepared.design
+    back = np.linalg.inv(design.unscaled())
+    scaled = {k: back @ np.nan_to_num(refits[k].estimates) for k in prepared.sums}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fold, x = batch.column("_fold").to_numpy(), design.matrix(batch)
+            eta = np.zeros(len(fold))
+            for k in np.unique(fold):
+                eta[fold == k] = x[fold == k] @ scaled[k]
+            yield pa.RecordBatch.from_arrays([batch.column("_fold"), batch.column("_label"), pa.array(eta)], ["fold", "_label", "_eta"])
+
+    scored = prepared.frame.mapInArrow(run, "fold int, _label double, _eta double").withColumn("_pred", response(F.col("_eta")))
+    return scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("rows"), *[cost(F.col("_label"), F.col("_pred")).alias(name) for name, cost in costs.items()])
 
 
 def weighted_by_rows(per_fold: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -296,15 +390,79 @@ def weighted_by_rows(per_fold: DataFrame, metrics: Sequence[str]) -> DataFrame:
                         *[(F.sum(F.col(m) * F.col("rows")) / F.sum("rows")).alias(m) for m in metrics])
 
 
+@dataclass
+class Model:
+    """What it takes to score new rows: levels of the categorical terms, and coefficients by term.
+
+    A term that is left out of ``coefficients`` has no estimate and adds nothing.
+    """
+
+    levels: dict[str, list]
+    intercept: float
+    coefficients: dict[str, float]
+
+    @classmethod
+    def of(cls, design: Design, fit: Fit) -> Model:
+        return cls(design.levels, fit.intercept, {t: b for t, b in zip(design.terms, fit.coefficients) if not math.isnan(b)})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file; an existing file is never replaced."""
+        write_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Model:
+        text = read_text(spark, path)
+        if text is None:
+            raise FileNotFoundError(path)
+        return cls(**json.loads(text))
+
+    def linear_predictor(self, spec: ModelSpec) -> Column:
+        """Intercept plus every term times its coefficient; null if a term is null or a level was not seen in the fit."""
+        out = F.lit(self.intercept)
+        for column, levels in self.levels.items():
+            pairs = [x for i, level in enumerate(levels)
+                     for x in (F.lit(level), F.lit(self.coefficients.get(f"{column}{level}", 0.0) if i else 0.0))]
+            out = out + (F.element_at(F.create_map(*pairs), F.col(column)) if levels else F.lit(None).cast("double"))
+        for name, build in spec.numeric.items():
+            # A term without an estimate still makes the prediction null where it is null itself.
+            out = out + build().cast("double") * F.lit(self.coefficients.get(name, 0.0))
+        return out
+
+
 def logistic(eta: Column) -> Column:
-    """Inverse logit."""
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    """Inverse logit, kept just inside 0 and 1 where doubles would round to them."""
+    share = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    return F.when(eta.isNotNull(), F.least(F.greatest(share, F.lit(1e-300)), F.lit(1 - 2.0 ** -53)))
 
 
 def identity(eta: Column) -> Column:
     return eta
 
 
+def upper_beta(spark: SparkSession, x: float, a: float, b: float) -> float:
+    """The regularised incomplete beta function, from the mathematics library that Spark ships."""
+    return float(spark.sparkContext._jvm.org.apache.commons.math3.special.Beta.regularizedBeta(float(x), float(a), float(b)))
+
+
+def coefficient_rows(spark: SparkSession, design: Design, fit: Fit, student: bool) -> list[tuple]:
+    """(term, estimate, std_error, statistic, p_value) for the intercept and every term; terms without an estimate are null.
+
+    The two-sided p value comes from Student's t with the residual degrees of
+    freedom, or from the standard normal.
+    """
+    rows, free = [], fit.summary["df_residual"]
+    for term, estimate, error in zip([INTERCEPT, *design.terms], fit.estimates.tolist(), fit.std_errors.tolist()):
+        if math.isnan(estimate):
+            rows.append((term, None, None, None, None))
+        elif not error > 0:
+            rows.append((term, estimate, None if math.isnan(error) else error, None, None))
+        else:
+            z = estimate / error
+            p = upper_beta(spark, free / (free + z * z), free / 2, 0.5) if student else math.erfc(abs(z) / math.sqrt(2))
+            rows.append((term, estimate, error, z, p))
+    return rows
+
+
 # Costs of the held-out predictions, each an aggregate expression.
 def cost_accuracy(actual: Column, predicted: Column) -> Column:
     """Share of rows predicted within 0.5 of the label (a score of exactly 0.5 is wrong)."""

@@ -8,7 +8,7 @@ requesters multiply its rows, as the downstream aggregates expect.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purchaselens.constants import (
@@ -35,6 +35,15 @@ def delivery_mart(lead_times: DataFrame, ekpo: DataFrame, requesters: DataFrame)
             .select(*DELIVERY_MART_COLUMNS))
 
 
+def model_levels(rare_companies=DELIVERY_RARE_COMPANIES, merged_company: str = MERGED_COMPANY,
+                 merged_categories=MERGED_ITEM_CATEGORIES, merged_category: int = MERGED_ITEM_CATEGORY) -> list[Column]:
+    """Company and item category with rare ones merged, and the calendar parts of the creation."""
+    parts = calendar_parts("createtime")
+    return [recode_levels("BUKRS", rare_companies, merged_company).alias("BUKRS"),
+            recode_levels("PSTYP", merged_categories, merged_category).cast("int").alias("PSTYP"),
+            parts["year"].alias("year"), parts["month"].alias("month"), parts["dayofweek"].alias("dayofweek")]
+
+
 def delivery_features(mart: DataFrame, rare_companies=DELIVERY_RARE_COMPANIES,
                       merged_company: str = MERGED_COMPANY, merged_categories=MERGED_ITEM_CATEGORIES,
                       merged_category: int = MERGED_ITEM_CATEGORY) -> DataFrame:
@@ -44,15 +53,10 @@ def delivery_features(mart: DataFrame, rare_companies=DELIVERY_RARE_COMPANIES,
     totalled, rows without a lead time removed, calendar parts of the
     creation added, and logGDdays = ln(1 + GDdays), null when GDdays <= -1.
     """
-    parts = calendar_parts("createtime")
+    company, category, *calendar = model_levels(rare_companies, merged_company, merged_categories, merged_category)
     return (mart.where(F.col("GDdays").isNotNull())
-            .select("X_CASE_KEY", "EBELN", "EBELP",
-                    recode_levels("BUKRS", rare_companies, merged_company).alias("BUKRS"),
-                    "createtime", "GDdays", "NETPR",
-                    recode_levels("PSTYP", merged_categories, merged_category).cast("int").alias("PSTYP"),
-                    "ERNAM", row_total(CHANGE_COLUMNS).alias("change"),
-                    parts["year"].alias("year"), parts["month"].alias("month"),
-                    parts["dayofweek"].alias("dayofweek"),
+            .select("X_CASE_KEY", "EBELN", "EBELP", company, "createtime", "GDdays", "NETPR", category,
+                    "ERNAM", row_total(CHANGE_COLUMNS).alias("change"), *calendar,
                     F.when(F.col("GDdays") > -1, F.log1p("GDdays")).alias("logGDdays")))
 
 

@@ -8,7 +8,7 @@ groups), log(1 + distinct requesters), log(1 + changes) and the price sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -59,55 +59,77 @@ def design_matrix(features: DataFrame) -> DataFrame:
     """The encoded design of the classifier on its complete rows: keys, label, intercept and terms."""
     spec = EARLY_PAYMENT_MODEL
     used = features.where(spec.source_complete())
-    design = md.build_design(spec, used)
-    return used.select(*SCORE_KEYS, F.col(spec.label), F.lit(1.0).alias(md.INTERCEPT),
-                       *[design.expressions[t].alias(t) for t in design.terms])
+    terms = md.term_columns(spec, md.build_design(spec, used))
+    return used.select(*SCORE_KEYS, F.col(spec.label), F.lit(1.0).alias(md.INTERCEPT), *[c.alias(t) for t, c in terms.items()])
 
 
 class EarlyPaymentModel:
-    """The classifier fitted on the payment features, with its design and fold grams."""
+    """The classifier fitted on the payment features, with its design and, when ``folds`` are asked for, a refit without each."""
 
-    def __init__(self, features: DataFrame, k: int = CV_FOLDS, seed: int = CV_SEED, max_iter: int = 25):
+    def __init__(self, features: DataFrame, k: int = CV_FOLDS, seed: int = CV_SEED, max_iter: int = 40, folds: bool = False):
         self.features = materialize(features)
-        self.k, self.seed, self.max_iter = k, seed, max_iter
         self.prepared = md.prepare(EARLY_PAYMENT_MODEL, self.features, fold=fold_of("RBKPKEY", k, seed))
         self.design = self.prepared.design
-        self.kept = md.kept_terms(self.design, self.prepared.gram)
-        self.fit = md.fit_glm(self.prepared.frame, self.kept, "binomial", "logit", max_iter=max_iter)
+        wanted = [md.WHOLE, *(self.prepared.sums if folds else [])]
+        self.fits = md.fit_logistic_models(self.prepared.frame, self.design, self.prepared.sums, wanted, max_iter=max_iter)
+        self.fit = self.fits[md.WHOLE]
+        self.model = md.Model.of(self.design, self.fit)
 
     @property
     def spark(self) -> SparkSession:
         return self.features.sparkSession
 
     def coefficients(self) -> DataFrame:
-        rows = md.coefficient_rows(self.design, self.fit)
-        return self.spark.createDataFrame(rows, COEFFICIENT_SCHEMA)
+        return self.spark.createDataFrame(md.coefficient_rows(self.spark, self.design, self.fit, student=False), COEFFICIENT_SCHEMA)
 
     def scores(self, threshold: float = CLASS_THRESHOLD) -> DataFrame:
         """Every feature row with its fitted probability (null when a term is null) and prediction."""
-        prob = md.logistic(self.fit.linear_predictor(self.design.expressions))
         complete = EARLY_PAYMENT_MODEL.source_complete()
-        out = self.features.select(*SCORE_KEYS, F.col("isearly").cast("int").alias("isearly"),
-                                   F.when(complete, prob).alias("prob"))
+        prob = md.logistic(self.model.linear_predictor(EARLY_PAYMENT_MODEL))
+        out = self.features.select(*SCORE_KEYS, F.col("isearly").cast("int").alias("isearly"), F.when(complete, prob).alias("prob"))
         return out.withColumn("pred", F.when(F.col("prob").isNotNull(),
                                              (F.col("prob") > F.lit(threshold)).cast("int")))
 
+    def cross_validated_cost(self, cost, name: str = "cost") -> DataFrame:
+        return md.cross_validate(self.prepared, self.fits, md.logistic, {name: cost})
+
     def cv_accuracy(self) -> DataFrame:
-        def fitter(frame, terms):
-            return md.fit_glm(frame, terms, "binomial", "logit", max_iter=self.max_iter)
-        per_fold = md.cross_validate(self.prepared, fitter, md.logistic,
-                                     {"cv_accuracy": md.cost_accuracy}, self.k)
-        return md.weighted_by_rows(per_fold, ["cv_accuracy"])
+        return md.weighted_by_rows(self.cross_validated_cost(md.cost_accuracy, "cv_accuracy"), ["cv_accuracy"])
 
-    def cross_validated_cost(self, cost) -> DataFrame:
-        def fitter(frame, terms):
-            return md.fit_glm(frame, terms, "binomial", "logit", max_iter=self.max_iter)
-        return md.cross_validate(self.prepared, fitter, md.logistic, {"cost": cost}, self.k)
+    def fit_summary(self) -> DataFrame:
+        """Deviances, degrees of freedom and AIC, one row."""
+        s = self.fit.summary
+        row = (s["n"], self.fit.parameters, s["null_deviance"], s["deviance"], s["n"] - 1, s["df_residual"], s["aic"])
+        return self.spark.createDataFrame([row], "n bigint, parameters int, null_deviance double, deviance double, df_null bigint, "
+                                                 "df_residual bigint, aic double")
 
     def release(self) -> None:
         self.prepared.frame.unpersist()
 
 
+def level_check(features: DataFrame) -> DataFrame:
+    """Rows and early payments per level of each categorical term, on the rows that the classifier uses.
+
+    A level with only one outcome has no finite estimate in a logistic regression.
+    """
+    names = [c for c, _ in EARLY_PAYMENT_MODEL.categorical]
+    levels = F.inline(F.array(*[F.struct(F.lit(c).alias("term"), F.col(c).alias("level")) for c in names]))
+    counts = features.where(EARLY_PAYMENT_MODEL.source_complete()).select("isearly", levels).groupBy("term", "level").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("isearly") == 1).alias("early"))
+    # Few rows, one per level, so a window over a term is small.
+    first = F.min("level").over(Window.partitionBy("term"))
+    return counts.withColumns({"baseline": F.col("level") == first, "one_outcome": F.col("early").isin(0) | (F.col("early") == F.col("rows"))})
+
+
+def payment_forecast(open_lines: DataFrame, model: md.Model) -> DataFrame:
+    """The probability that open payment lines are paid early, by a stored classifier.
+
+    It is null where a term is null or holds a level that the model has not seen.
+    """
+    return open_lines.select("RBKPKEY", "BUKRS", "BUZEI", "SHKZG", "invoicetime", "ZBD1T",
+                             md.logistic(model.linear_predictor(EARLY_PAYMENT_MODEL)).alias("prob"))
+
+
 def confusion(scores: DataFrame) -> DataFrame:
     return roc.confusion_counts(scores.where(F.col("pred").isNotNull()), "isearly", "pred")
 
@@ -131,10 +153,10 @@ def model_run(features: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     coefficient table.
     """
     spark = features.sparkSession
-    m = EarlyPaymentModel(features)
+    m = EarlyPaymentModel(features, folds=True)
     try:
         run = new_run_dir(spark, "early_payment_model")
-        m.fit.model.write().save(f"{run}/model")
+        m.model.save(spark, f"{run}/model.json")
         m.coefficients().write.parquet(f"{run}/coefficients")
         scores = m.scores()
         base = majority_baseline(m.features).first()
@@ -147,7 +169,7 @@ def model_run(features: DataFrame) -> tuple[DataFrame, dict[str, str]]:
         m.release()
     schema = "rows_in bigint, rows_used bigint, majority_accuracy double, tp bigint, fp bigint, fn bigint, " \
              "tn bigint, auc double, cv_accuracy double, converged boolean"
-    return spark.createDataFrame([row], schema), {"model": f"{run}/model", "coefficients": f"{run}/coefficients"}
+    return spark.createDataFrame([row], schema), {"model": f"{run}/model.json", "coefficients": f"{run}/coefficients"}
 
 
 def term_rows(timeliness: DataFrame) -> DataFrame:

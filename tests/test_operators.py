@@ -169,7 +169,7 @@ def test_logistic_fit_matches_newton_iterations(spark):
     y = (rng.random(300) < p).astype(float)
     df = spark.createDataFrame([(float(a), float(b), float(t)) for (a, b), t in zip(x, y)],
                                "x1 double, x2 double, _label double")
-    fit = md.fit_glm(df, ["x1", "x2"], "binomial", "logit")
+    fit = md.fit_logistic(df, ["x1", "x2"])
     design = np.column_stack([np.ones(300), x])
     beta = np.zeros(3)
     for _ in range(50):
