@@ -17,6 +17,7 @@ from purchaselens.plans import early_payment as ep
 from purchaselens.plans import lead_time as lt
 from purchaselens.plans import refresh as rf
 from purchaselens.plans import reports as rp
+from purchaselens.plans import restatements as rs
 from purchaselens.sources import csv_export as csv
 from purchaselens.streaming import incremental as inc
 from purchaselens.streaming import jobs as st
@@ -564,17 +565,18 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return rf.full_refresh(spark, source_dir)[0]
 
 
-def delivery_mart_incremental(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+def delivery_mart_incremental(spark: SparkSession, source_dir: str, batches: int = 4, store_dir: str | None = None) -> DataFrame:
     """Keep the delivery mart current over load batches of the activity extract.
 
     The activity rows are taken in ``batches`` runs split by their load time
     (``_LOADED``) at equal steps between the first and the last load; the
     item and requisition extracts are read whole at each run. Returns the
-    stored mart after the last run.
+    stored mart after the last run. A store named by ``store_dir`` is carried on
+    from its last commit; without one the job begins anew.
     """
     activity = _read(spark, source_dir, "activity")
     lo, hi = activity.agg(F.min("_LOADED"), F.max("_LOADED")).first()
-    store = inc.IncrementalDeliveryMart(spark, new_run_dir(spark, "delivery_mart_incremental"))
+    store = inc.IncrementalDeliveryMart(spark, store_dir or new_run_dir(spark, "delivery_mart_incremental"))
     ekpo, eban = _read(spark, source_dir, "ekpo"), _read(spark, source_dir, "eban")
     if lo is not None:
         for i in range(1, batches + 1):
@@ -584,6 +586,29 @@ def delivery_mart_incremental(spark: SparkSession, source_dir: str, batches: int
     return mart if mart is not None else _delivery_mart(spark, source_dir).limit(0)
 
 
+def delivery_mart_reload(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Bring the delivery mart up to date with later loads of the event log that deliver old rows again.
+
+    ``activity`` is load 1; ``activity_reload`` holds the later loads, one commit
+    each. A store named by ``store_dir`` goes on with its first missing load.
+    """
+    reload = _read(spark, source_dir, "activity_reload")
+    store = inc.IncrementalDeliveryMart(spark, store_dir or new_run_dir(spark, "delivery_mart_reload"))
+    ekpo, eban = _read(spark, source_dir, "ekpo"), _read(spark, source_dir, "eban")
+    store.run_load(1, _read(spark, source_dir, "activity"), ekpo, eban)
+    for (number,) in reload.select("_LOAD").distinct().orderBy("_LOAD").collect():
+        store.run_load(number, inc.new_load_rows(reload, number), ekpo, eban)
+    mart = store.mart()
+    return mart if mart is not None else _delivery_mart(spark, source_dir).limit(0)
+
+
+def lead_time_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order items whose reported figures were altered by later loads of the event log, with old and new figures."""
+    reload = _read(spark, source_dir, "activity_reload").where("_FIRST_LOAD = _LOAD")
+    loads = _read(spark, source_dir, "activity").withColumn("_LOAD", F.lit(1).cast("bigint")).unionByName(reload.drop("_FIRST_LOAD"))
+    return rs.lead_time_restatements(ev.activity_typed(loads), "_LOAD")
+
+
 def activity_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed activity rows landed from a stream, with unreadable times quarantined."""
     return st.activity_stream_ingest(spark, source_dir)

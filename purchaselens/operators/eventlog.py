@@ -99,6 +99,33 @@ def join_milestones(creates: DataFrame, summary: DataFrame) -> DataFrame:
         round_hundredths(elapsed_days("createtime", "firstreceivetime")).alias("GDdays"))
 
 
+def case_states(typed: DataFrame, *keys: str) -> DataFrame:
+    """One row per case (and further key) that holds all its milestones and can be merged with later ones.
+
+    ``creates`` lists the times of the case's few create events, repeats and null
+    times included; the other columns are those of :func:`case_summary`.
+    """
+    is_create, is_receipt = F.col(LABEL) == F.lit(CREATE_LABEL), F.col(LABEL) == F.lit(RECEIPT_LABEL)
+    return typed.groupBy(*keys, *CASE_KEY).agg(
+        F.collect_list(F.when(is_create, F.struct(F.col("time").alias("createtime")))).alias("creates"),
+        F.min(F.when(is_receipt, F.col("time"))).alias("firstreceivetime"),
+        *[_count_label(lab).alias(name) for name, lab in zip(CHANGE_COLUMNS, CHANGE_LABELS)],
+        F.count_if(is_receipt).alias("numdelivery"))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """States of the same case put together, as if all their events had come at once."""
+    return states.groupBy(*CASE_KEY).agg(
+        F.flatten(F.collect_list("creates")).alias("creates"), F.min("firstreceivetime").alias("firstreceivetime"),
+        *[F.sum(c).alias(c) for c in [*CHANGE_COLUMNS, "numdelivery"]])
+
+
+def state_lead_times(states: DataFrame) -> DataFrame:
+    """The rows of :func:`case_lead_time` from the states of the cases."""
+    rows = states.where("numdelivery > 0").select(*CASE_KEY, F.inline("creates"), "firstreceivetime", *CHANGE_COLUMNS, "numdelivery")
+    return rows.withColumn("GDdays", round_hundredths(elapsed_days("createtime", "firstreceivetime")))
+
+
 def receipt_ordinals(typed: DataFrame) -> DataFrame:
     """Number each case's goods receipts 1, 2, 3 by time (null times last); other events get 0.
 

@@ -264,7 +264,8 @@ def fit_logistic_models(frame: DataFrame, design: Design, sums: Mapping[int, np.
                         max_iter: int = 40, tol: float = 1e-9) -> dict[int, Fit]:
     """Unpenalised logistic fits by Newton steps: ``WHOLE`` on all rows, any other number without that fold.
 
-    Every pass over the frame serves all fits that still move. A fit has
+    The fit on all rows comes first and is where the others start, as they end
+    close to it. Every pass over the frame serves all fits that still move. A fit has
     converged when its deviance changes by less than ``tol`` of itself, also where
     a level with one outcome has no finite estimate; a step that raises the
     deviance is halved.
@@ -273,6 +274,7 @@ def fit_logistic_models(frame: DataFrame, design: Design, sums: Mapping[int, np.
     keep = {k: estimable((total - sums[k] if k in sums else total)[:-1, :-1]) for k in numbers}
     beta = {k: np.zeros(size) for k in numbers}
     before, last, done = {k: np.zeros(size) for k in numbers}, {k: math.inf for k in numbers}, {}
+    first, later = [k for k in numbers if k == WHOLE], [k for k in numbers if k != WHOLE]
 
     def passed(open_fits: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         def run(batches):
@@ -289,26 +291,29 @@ def fit_logistic_models(frame: DataFrame, design: Design, sums: Mapping[int, np.
             return held
         return _summed(frame, run)
 
-    for step in range(1, max_iter + 1):
-        found = passed({k: b for k, b in beta.items() if k not in done})
-        for k, values in found.items():
-            inner, deviance = keep[k], values[-1]
-            if deviance > last[k] * (1 + 1e-12) and step < max_iter:
-                beta[k] = (beta[k] + before[k]) / 2
-                continue
-            inverse = _inverse(values[:size * size].reshape(size, size)[np.ix_(inner, inner)])
-            settled = abs(last[k] - deviance) <= tol * (deviance + 0.1)
-            if settled or step == max_iter:
-                n, ones = int(round((total - sums[k] if k in sums else total)[0, 0])), (total - sums[k] if k in sums else total)[0, -1]
-                shares = [c * math.log(c / n) for c in (ones, n - ones) if c > 0]
-                done[k] = _finish(design, inner, beta[k][inner], inverse, {
-                    "n": n, "deviance": float(deviance), "null_deviance": float(-2 * sum(shares)), "aic": float(deviance) + 2 * len(inner),
-                    "df_residual": n - len(inner), "iterations": step, "converged": bool(settled)})
-                continue
-            before[k], last[k] = beta[k].copy(), deviance
-            beta[k][inner] += inverse @ values[size * size:-1][inner]
-        if not found or len(done) == len(numbers):
-            break
+    for group in filter(None, (first, later)):
+        if group is later and first:
+            beta |= {k: np.where(np.isin(np.arange(size), keep[k]), beta[WHOLE], 0) for k in later}
+        for step in range(1, max_iter + 1):
+            found = passed({k: beta[k] for k in group if k not in done})
+            for k, values in found.items():
+                inner, deviance = keep[k], values[-1]
+                if deviance > last[k] * (1 + 1e-12) and step < max_iter:
+                    beta[k] = (beta[k] + before[k]) / 2
+                    continue
+                inverse = _inverse(values[:size * size].reshape(size, size)[np.ix_(inner, inner)])
+                settled = abs(last[k] - deviance) <= tol * (deviance + 0.1)
+                if settled or step == max_iter:
+                    n, ones = int(round((total - sums[k] if k in sums else total)[0, 0])), (total - sums[k] if k in sums else total)[0, -1]
+                    shares = [c * math.log(c / n) for c in (ones, n - ones) if c > 0]
+                    done[k] = _finish(design, inner, beta[k][inner], inverse, {
+                        "n": n, "deviance": float(deviance), "null_deviance": float(-2 * sum(shares)), "aic": float(deviance) + 2 * len(inner),
+                        "df_residual": n - len(inner), "iterations": step, "converged": bool(settled)})
+                    continue
+                before[k], last[k] = beta[k].copy(), deviance
+                beta[k][inner] += inverse @ values[size * size:-1][inner]
+            if not found or set(group) <= set(done):
+                break
     for k in set(numbers) - set(done):
         done[k] = Fit(beta[k] if k in found else np.full(size, np.nan), np.full(size, np.nan),
                       {"n": 0, "deviance": 0.0, "null_deviance": 0.0, "aic": math.nan, "df_residual": 0, "iterations": max_iter, "converged": False})

@@ -118,6 +118,15 @@ def _strict_min(c: str):
     return F.when(F.count(c) == F.count(F.lit(1)), F.min(c))
 
 
+def _distinct_values(c: str):
+    """Number of distinct values, null being one of them.
+
+    The values are gathered as a set per group: an invoice names few plants,
+    material groups and requesters, and rows need not be copied once per count.
+    """
+    return (F.size(F.collect_set(c)) + F.max(F.col(c).isNull().cast("int"))).cast("bigint")
+
+
 def invoice_rollup(bridge: DataFrame, mart: DataFrame) -> DataFrame:
     """Twenty delivery aggregates per (invoice, item company) over joined bridge and mart rows.
 
@@ -133,9 +142,9 @@ def invoice_rollup(bridge: DataFrame, mart: DataFrame) -> DataFrame:
         F.avg("GDdays").alias("avgGDdays"),
         F.coalesce(F.sum("NETPR"), F.lit(0.0)).alias("sumNETPR"),
         *[F.sum(c).alias(s) for c, s in zip(CHANGE_COLUMNS, SUM_CHANGE_COLUMNS)],
-        F.count_distinct(F.struct("WERKS")).alias("dcountWERKS"),
-        F.count_distinct(F.struct("MATKL")).alias("dcountMATKL"),
-        F.count_distinct(F.struct("ERNAM")).alias("dcountERNAM"),
+        _distinct_values("WERKS").alias("dcountWERKS"),
+        _distinct_values("MATKL").alias("dcountMATKL"),
+        _distinct_values("ERNAM").alias("dcountERNAM"),
         F.when(pstyp_complete, (F.sum("PSTYP") > 0).cast("int")).alias("posPSTYP"),
         F.sum("numdelivery").alias("sumnumdelivery"))
 

@@ -1,9 +1,9 @@
 """Incremental upkeep of the delivery and payment marts.
 
-Each run merges what changed since the last committed run into the stored
-mart: the rows of every touched key (order item for deliveries, invoice for
-payments) are recomputed from the current inputs and replace the stored ones;
-other rows stay. Every run writes its outputs to new folders and then
+The delivery mart keeps a small state per order item, into which the events of
+a new load are merged, so no earlier event is read again. States and mart rows
+lie in buckets, and a run rewrites only the buckets it touches. The payment mart
+recomputes the invoices that changed. Every run writes its outputs to new folders and then
 publishes a commit record naming them; a run that stops before its commit
 leaves the previous commit in force, so a rerun neither loses nor doubles
 rows, and nothing is overwritten.
@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchaselens.constants import CASE_KEY
 from purchaselens.operators import eventlog as ev
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
-from purchaselens.session import exists, read_text, write_text
+from purchaselens.session import exists, list_dirs, read_text, write_text
 
 
 class CommitLog:
@@ -65,47 +65,76 @@ def _from_marker(text: str, kind: str) -> Column:
 
 
 class IncrementalDeliveryMart:
-    """The delivery mart kept current as activity rows arrive in load batches (by ``_LOADED``).
+    """The delivery mart kept current as activity rows arrive in loads.
 
-    A run takes the activity rows loaded after the last committed load time
-    (up to ``upto``), keeps them with the earlier ones, finds the order items
-    they touch and rebuilds those items' mart rows from every activity row
-    loaded so far, with the current item and requisition extracts.
+    A run merges the milestones of new events into the stored state of their
+    order items, and rebuilds the mart rows of the buckets these lie in, with the
+    current item and requisition extracts. Neighbouring order numbers share a
+    bucket, since the events of one load mostly concern orders of about the same
+    age. ``buckets`` is fixed when a store is begun; one task rewrites one bucket.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.buckets = spark, buckets
         self.log = CommitLog(spark, root)
 
-    def mart(self) -> DataFrame | None:
+    def _stored(self, kind: str, buckets: Sequence[str] | None = None) -> DataFrame | None:
+        """What the last commit holds of one kind, in all buckets or the given ones."""
         last = self.log.last()
-        return self.spark.read.parquet(last["mart"]) if last else None
+        paths = [path for bucket, path in sorted((last or {}).get(kind, {}).items()) if buckets is None or bucket in buckets]
+        return self.spark.read.schema(last["schemas"][kind]).parquet(*paths) if paths else None
+
+    def mart(self) -> DataFrame | None:
+        return self._stored("mart")
+
+    def states(self) -> DataFrame | None:
+        """The milestones of every order item seen so far (see :func:`purchaselens.operators.eventlog.case_states`)."""
+        return self._stored("state")
+
+    def _write(self, df: DataFrame, kind: str, seq: int) -> tuple[dict[str, str], str]:
+        """Write rows to their buckets in a new folder; return the folder of each bucket and the rows' schema."""
+        path = self.log.new_folder(kind, seq)
+        order = F.substring("EBELN", F.lit(1), F.greatest(F.length("EBELN") - 3, F.lit(0)))
+        bucket = F.pmod(F.xxhash64(order), F.lit(self.log.last()["buckets"] if self.log.last() else self.buckets)).cast("int")
+        df.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(path)
+        found = [name for name in list_dirs(self.spark, path) if name.startswith("bucket=")]
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        return {name.removeprefix("bucket="): f"{path}/{name}" for name in found}, schema
+
+    def merge(self, events: DataFrame, ekpo: DataFrame, eban: DataFrame, **marks) -> dict:
+        """Merge new events and commit, with ``marks`` that say how far the store has come."""
+        last = self.log.last() or {"seq": 0, "buckets": self.buckets, "state": {}, "mart": {}}
+        seq = last["seq"] + 1
+        news, schema = self._write(ev.case_states(ev.activity_typed(events)), "news", seq)
+        fresh = self.spark.read.schema(schema).parquet(*news.values()) if news else self.spark.createDataFrame([], schema)
+        before = self._stored("state", set(news))
+        states, state_schema = self._write(ev.merge_states(fresh.unionByName(before) if before is not None else fresh), "state", seq)
+        merged = self.spark.read.schema(state_schema).parquet(*states.values()) if states else self.spark.createDataFrame([], state_schema)
+        rows = dl.delivery_mart(ev.state_lead_times(merged), ekpo, dl.requisition_requesters(eban))
+        mart, mart_schema = self._write(rows, "mart", seq)
+        return self.log.commit({**last, **marks, "seq": seq, "state": last["state"] | states, "mart": last["mart"] | mart,
+                                "schemas": {"state": state_schema, "mart": mart_schema}})
 
     def run(self, activity: DataFrame, ekpo: DataFrame, eban: DataFrame, upto: datetime | None = None) -> dict | None:
+        """Merge the activity rows loaded after the last run (by ``_LOADED``), up to ``upto``."""
         last = self.log.last()
-        seq = (last["seq"] + 1) if last else 1
         new, kind = activity, dict(activity.dtypes)["_LOADED"]
         if last and last.get("loaded_upto"):
             new = new.where(F.col("_LOADED") > _from_marker(last["loaded_upto"], kind))
         if upto is not None:
             new = new.where(F.col("_LOADED") <= F.lit(upto))
         newest = new.agg(_marker(F.max("_LOADED"), kind)).first()[0]
-        if newest is None:
-            return last
-        part = self.log.new_folder("activity", seq)
-        new.write.parquet(part)
-        parts = [*(last["activity"] if last else []), part]
-        loaded = self.spark.read.parquet(*parts)
-        touched = ev.activity_typed(self.spark.read.parquet(part)).select(*CASE_KEY).distinct()
-        typed = ev.activity_typed(loaded).join(touched, on=CASE_KEY, how="left_semi")
-        fresh = dl.delivery_mart(ev.case_lead_time(typed), ekpo, dl.requisition_requesters(eban))
-        mart = fresh
-        if last:
-            kept = self.spark.read.parquet(last["mart"]).join(touched, on=CASE_KEY, how="left_anti")
-            mart = kept.unionByName(fresh)
-        out = self.log.new_folder("mart", seq)
-        mart.write.parquet(out)
-        return self.log.commit({"seq": seq, "loaded_upto": newest, "mart": out, "activity": parts})
+        return last if newest is None else self.merge(new, ekpo, eban, loaded_upto=newest)
+
+    def run_load(self, number: int, events: DataFrame, ekpo: DataFrame, eban: DataFrame) -> dict:
+        """Merge the new events of a numbered load; a load that was committed before changes nothing."""
+        last = self.log.last()
+        return last if last and last.get("load", 0) >= number else self.merge(events, ekpo, eban, load=number)
+
+
+def new_load_rows(reload: DataFrame, number: int) -> DataFrame:
+    """The rows of a later load that no earlier load had delivered, in the columns of the event log."""
+    return reload.where((F.col("_LOAD") == number) & (F.col("_FIRST_LOAD") == number)).drop("_LOAD", "_FIRST_LOAD")
 
 
 def _fingerprint(df: DataFrame, key: str) -> DataFrame:
