@@ -15,6 +15,7 @@ from purchaselens.operators import eventlog as ev
 from purchaselens.operators import models as md
 from purchaselens.plans import early_payment as ep
 from purchaselens.plans import lead_time as lt
+from purchaselens.plans import links as lk
 from purchaselens.plans import refresh as rf
 from purchaselens.plans import reports as rp
 from purchaselens.plans import restatements as rs
@@ -344,6 +345,12 @@ def extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
+def extract_link_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of each extract that find no partner where the marts look for one; the rows are also written out."""
+    tables = {n: _read(spark, source_dir, n) for n in EXTRACTS}
+    return lk.check_links(tables, new_run_dir(spark, "extract_link_check"))
+
+
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns, types, rows and nulls of every extract."""
     return ex.table_profile({n: _read(spark, source_dir, n) for n in EXTRACTS})
@@ -609,26 +616,28 @@ def lead_time_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
     return rs.lead_time_restatements(ev.activity_typed(loads), "_LOAD")
 
 
-def activity_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+# Streams: a call that names the state folder of an earlier one goes on where that stopped.
+
+def activity_stream_ingest(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed activity rows landed from a stream, with unreadable times quarantined."""
-    return st.activity_stream_ingest(spark, source_dir)
+    return st.activity_stream_ingest(spark, source_dir, state_dir)
 
 
-def stream_case_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_case_milestones(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Lead times maintained over the activity stream."""
-    return st.stream_case_milestones(spark, source_dir)
+    return st.stream_case_milestones(spark, source_dir, state_dir)
 
 
-def stream_daily_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_receipts(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Goods receipts per event day from the activity stream."""
-    return st.stream_daily_receipts(spark, source_dir)
+    return st.stream_daily_receipts(spark, source_dir, state_dir)
 
 
-def stream_payment_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_payment_status(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Payment lines labelled as they stream in."""
-    return st.stream_payment_status(spark, source_dir)
+    return st.stream_payment_status(spark, source_dir, state_dir)
 
 
-def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Late and unreadable event rows per load day, from the activity stream."""
-    return st.late_arrival_report(spark, source_dir)
+    return st.late_arrival_report(spark, source_dir, state_dir)

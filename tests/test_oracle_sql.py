@@ -7,7 +7,7 @@ import pytest
 from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.operators import eventlog
-from purchaselens.plans import delivery, payment, purchasing
+from purchaselens.plans import delivery, links, payment, purchasing
 from purchaselens.sources import extracts
 from tests.conftest import data_dir, duckdb_rows, same_rows
 
@@ -43,6 +43,7 @@ CASES = {
     "payments_without_delivery": (jobs.payments_without_delivery, payment.PAYMENTS_WITHOUT_DELIVERY_SQL),
     "payment_features": (jobs.payment_features, payment.PAYMENT_FEATURES_SQL),
     "delivery_features": (jobs.delivery_features, delivery.DELIVERY_FEATURES_SQL),
+    "extract_link_check": (jobs.extract_link_check, links.LINK_CHECK_SQL),
     "duplicate_row_report": (jobs.duplicate_row_report, extracts.DUPLICATE_ROW_REPORT_SQL),
     "supplier_lead_time": (jobs.supplier_lead_time, purchasing.SUPPLIER_LEAD_TIME_SQL),
     "supplier_early_payment_rate": (jobs.supplier_early_payment_rate, purchasing.SUPPLIER_EARLY_PAYMENT_RATE_SQL),
