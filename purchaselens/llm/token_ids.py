@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
 
 
+def byte_characters() -> str:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it can be printed, else one from 256 on."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in plain else next(others)) for b in range(256))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Known(dict):
-    """Ids of pieces as little-endian uint32 bytes, encoded when first asked for."""
+    """Ids of pieces as little-endian uint32 bytes, encoded when first asked for.
+
+    Only short pieces are kept, so their number bounds the memory also where
+    writing without blanks makes a piece of a whole text.
+    """
 
     def __init__(self, encode: Callable[[str], bytes], most: int):
         super().__init__()
@@ -19,7 +35,9 @@ class _Known(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        self[piece] = ids = self.encode(piece)
+        ids = self.encode(piece)
+        if len(piece) <= 64:
+            self[piece] = ids
         return ids
 
 
@@ -38,6 +56,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model, self.characters = self.tokenizer.model, byte_characters()
         self.blanks_count = self._whole(" a") != self._whole("a")
         self.case_counts = self._whole("A") != self._whole("a")
         self.marks = {mark: self._whole(mark) for mark in ",.\n"}
@@ -45,7 +64,14 @@ class TextEncoder:
         self.later = _Known(self._later, most_words)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str, blank: str = "") -> bytes:
+        """Ids of a word, after a blank or not; one of letters alone needs no splitting, only its bytes in the vocabulary's characters."""
+        if word.isalpha() and (self.blanks_count or word.isascii()):
+            known = (blank + word).encode().decode("latin-1").translate(self.characters) if self.blanks_count else word
+            return _packed([t.id for t in self.model.tokenize(known)])
+        return self._whole(blank + word)
 
     def _first(self, piece: str) -> bytes | None:
         if self.blanks_count and (not piece or piece[0].isspace() or piece[-1].isspace()):
@@ -54,7 +80,7 @@ class TextEncoder:
             return self._sum(self.first[piece[:-1]], self.marks[piece[-1]])
         if not self.case_counts and piece.isascii() and piece != piece.lower():
             return self.first[piece.lower()]
-        return self._whole(piece)
+        return self._word(piece)
 
     def _later(self, piece: str) -> bytes | None:
         if piece[:1] == "\n":
@@ -63,7 +89,7 @@ class TextEncoder:
             return None
         if piece[-1] in self.marks and piece[-2:-1].isalpha():
             return self._sum(self.later[piece[:-1]], self.marks[piece[-1]])
-        return self._whole(" " + piece)
+        return self._word(piece, " ")
 
     @staticmethod
     def _sum(left: bytes | None, right: bytes | None) -> bytes | None:
