@@ -2,18 +2,18 @@
 
 The universe of n-gram hashes is cut into equal ranges (segments). Two sets of
 at most ``u`` members with similarity t differ in at most
-``2u * (1 - t) / (1 + t)`` members, so with one segment more than that they
-agree in at least one whole segment. Sets are handled in size bands, each with
+``2u * (1 - t) / (1 + t)`` members, so with ``g + 1`` segments more than that they
+agree in at least ``g + 1`` whole segments. Sets are handled in size bands, each with
 its own number of segments; a set is indexed in its own band and in the next,
 where its larger partners are.
 
-What a segment is indexed by follows what looking it up would cost. Its whole
-content costs one key. An empty segment would match every other set with that
-gap, so it gets no key; such a set is indexed by the one-deletion
-neighbourhoods of its other segments instead. If two sets agree only in empty
-segments, the remaining ones leave room for a difference of a single member in
-at least one segment, and one of the two holds the other's content among its
-deletions.
+What a set is indexed by follows from what it costs. The content of a filled
+segment is one key. An empty segment would match every other set with that gap,
+so it has none, and two sets that agree in filled segments nowhere both have more
+than ``g`` empty ones. Only such sets get more keys: the one-deletion neighbourhoods
+of their segments where these are sure to meet, and otherwise their smallest members,
+of which two similar sets always share one. A larger ``g`` means more segments but
+fewer such sets; each band takes the ``g`` with the fewest keys to be expected.
 
 Sets that share a key are candidates, and every link is verified on the full
 sets. Equal sets are one class from the start. A group of near copies shares
@@ -25,6 +25,8 @@ tried, so that no link is lost.
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -38,30 +40,51 @@ from purchaselens.operators.components import connected_components
 from purchaselens.session import compact, materialize
 
 
-def size_bands(threshold: Fraction, largest: int) -> tuple[list[int], list[int]]:
-    """Lower size limit of each band, and its number of segments (0: only equal sets can link)."""
+def spare_segments(size: int, differ: int) -> int:
+    """The ``g`` with which sets of a size that may differ in so many members need the fewest keys."""
+    spare = np.arange(4 * differ + 8)
+    segments = differ + 1 + spare
+    load = size / segments
+    empty = segments * np.exp(-load)
+    spread = np.sqrt(np.maximum(empty * (1 - (1 + load) * np.exp(-load)), 1e-9))
+    too_many = np.array([math.erfc(x) / 2 for x in ((spare + 0.5 - empty) / spread / math.sqrt(2)).tolist()])
+    return int(np.argmin(segments - empty + too_many * size))
+
+
+@functools.lru_cache
+def size_bands(threshold: Fraction, doublings: int) -> tuple[list[int], list[int], list[int]]:
+    """For sets below ``2 ** doublings`` members: each band's lower size limit, largest difference and number of segments.
+
+    Where no difference is allowed only equal sets can link, and there are no segments.
+    """
     limits = [1]
-    while limits[-1] <= largest:
+    while limits[-1] <= 1 << doublings:
         limits.append(int(limits[-1] / threshold) + 1)
     differ = [int(2 * (end - 1) * (1 - threshold) / (1 + threshold)) for end in limits[1:]]
-    return limits, [n + 1 if n else 0 for n in differ]
+    return limits, differ, [n + 1 + spare_segments(size, n) if n else 0 for size, n in zip(limits, differ)]
 
 
-def segment_keys(found: np.ndarray, band: int, segments: int) -> np.ndarray:
-    """Index keys of one sorted set for a band: segment contents, or deletions where a segment is empty."""
+def segment_keys(found: np.ndarray, band: int, segments: int, differ: int, threshold: Fraction) -> np.ndarray:
+    """Index keys of one sorted set for a band whose linked sets differ in at most ``differ`` members."""
     edges = np.searchsorted(found, (np.arange(1, segments, dtype=np.uint64) * np.uint64(2**64 // segments)))
     edges = np.concatenate(([0], edges, [len(found)]))
     members = mix(found + np.uint64(1))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(members, dtype=np.uint64)))
     content = sums[edges[1:]] - sums[edges[:-1]]
     salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
-    full = edges[1:] > edges[:-1]
+    held = np.diff(edges)
+    full = held > 0
     keys = mix(content[full] + salt[full])
-    if full.all():
+    if segments - len(keys) < segments - differ:
+        return keys
+    # Sets that agree in empty segments only differ by one member or more in each filled one. Where both hold
+    # something and differ by one, a deletion meets the other's content; else a segment of several members counts double.
+    of = np.repeat(np.arange(segments), held)
+    keys = np.concatenate((keys, mix(content[of] - members + salt[of])[held[of] > 1]))
+    if full.sum() + (held > 1).sum() > differ:
         return keys
-    of = np.repeat(np.arange(segments), np.diff(edges))
-    left = content[of] - members
-    return np.concatenate((keys, mix(left + salt[of])[np.diff(edges)[of] > 1]))
+    smallest = members[:len(members) - math.ceil(len(members) * threshold) + 1]
+    return np.concatenate((keys, mix(smallest + mix(np.array([band], np.uint64) + np.uint64(1 << 63)))))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
@@ -90,13 +113,13 @@ def _keys(docs: DataFrame, ngram: int, threshold: Fraction) -> DataFrame:
     """(key, class) index entries of every set."""
     def index(batches):
         for _, sets in _sets(batches, ngram):
-            limits, segments = size_bands(threshold, max(map(len, sets), default=1) * 2)
+            limits, differ, segments = size_bands(threshold, max(map(len, sets), default=1).bit_length() + 1)
             keys, classes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for found in sets:
                 own = int(np.searchsorted(limits, len(found), "right")) - 1
                 for band in (own, own + 1):
                     if len(found) and segments[band]:
-                        keys.append(segment_keys(found, band, segments[band]))
+                        keys.append(segment_keys(found, band, segments[band], differ[band], threshold))
                         classes.append(np.full(len(keys[-1]), _identity(found)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(classes))], ["key", "class"])

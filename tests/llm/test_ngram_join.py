@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from purchaselens.llm.ngram_join import ngram_jaccard_components
+from purchaselens.llm.ngram_join import ngram_jaccard_components, segment_keys, size_bands
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -65,3 +67,26 @@ def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "g h i j k l"), (2, "g h i j k l"), (None, "m")]
     got = ngram_jaccard_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(((r.doc_id or 0, r.component_id or 0) for r in got.collect())) == [(0, 0), (0, 3), (2, 2), (3, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5), Fraction(9, 10)])
+def test_linked_sets_always_share_a_key(threshold):
+    """Sets of random hashes that are just similar enough, many of them tiny."""
+    rng = np.random.default_rng(7)
+
+    def keys(found):
+        limits, differ, segments = size_bands(threshold, 12)
+        own = int(np.searchsorted(limits, len(found), "right")) - 1
+        return {k for b in (own, own + 1) if segments[b] for k in segment_keys(found, b, segments[b], differ[b], threshold).tolist()}
+
+    tried = 0
+    for _ in range(12_000):
+        pool = np.unique(rng.integers(0, 2**64, rng.choice([2, 3, 5, 8, 13, 30, 90]), dtype=np.uint64))
+        common = math.ceil(len(pool) * threshold)
+        cut = common + rng.integers(0, len(pool) - common + 1)
+        order = rng.permutation(len(pool))
+        left, right = np.sort(pool[order[:cut]]), np.sort(pool[np.append(order[:common], order[cut:])])
+        if len(left) != len(right) or (left != right).any():
+            tried += 1
+            assert keys(left) & keys(right)
+    assert tried > 2000
