@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchaselens.llm.holdout import held_out
+from purchaselens.llm.holdout import held_out, sample_by_hash
 from purchaselens.llm.words import breaks, mix, text_slices, word_bounds, word_hashes
 
 #: Kinds of bytes whose share of the text is a statistic.
@@ -131,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, most_rows: int = 2
     nothing speaks against any of them.
     """
     labels = labels.where(usable & F.col("quality").isNotNull()).select("doc_id", "quality")
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(most_rows)
+    chosen = sample_by_hash(labels, "doc_id", most_rows)
 
     def describe(batches):
         for batch in batches:

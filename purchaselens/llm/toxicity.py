@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purchaselens.llm.holdout import held_out
+from purchaselens.llm.holdout import held_out, sample_by_hash
 from purchaselens.llm.words import AT_PUNCTUATION, text_slices, word_hashes
 
 
@@ -44,7 +44,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logits, -50, 50)))
 
 
-def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int, least_z: float = 4.0) -> np.ndarray:
+def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], least_z: float = 4.0) -> np.ndarray:
     """Sorted hashes of the words that toxic texts hold more often, by a two-sample z value."""
     seen = [np.unique(np.concatenate(texts), return_counts=True) for texts in (positive, unlabelled)]
     words = np.union1d(seen[0][0], seen[1][0])
@@ -54,8 +54,7 @@ def choose_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], most:
     n = np.array([[len(positive)], [len(unlabelled)]])
     pooled = (share * n).sum(0) / n.sum()
     z = (share[0] - share[1]) / np.sqrt(pooled * (1 - pooled) * (1 / n).sum() + 1e-12)
-    best = np.argsort(-z, kind="stable")[:most]
-    return np.sort(words[best[z[best] > least_z]])
+    return words[z > least_z]
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
@@ -83,21 +82,21 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, most_positive: int = 4000,
-          most_unlabelled: int = 10000, most_words: int = 100, prior: float | None = None) -> ToxicityModel:
+          most_unlabelled: int = 10000, prior: float | None = None) -> ToxicityModel:
     """Fit on at most so many toxic and unlabelled documents, the ones with the smallest id hashes.
 
     ``usable`` says which ids may serve. The unlabelled texts are drawn from all of
     them, confirmed ones included, so that their toxic share is the corpus's:
-    ``prior``, or without it the share among the usable labels. Without a toxic
+    ``prior``, or without it the share among the usable labels. Every word that toxic
+    texts clearly hold more often gets a weight. Without a toxic
     document every text scores 0.
     """
     labels = labels.where(usable & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     known = labels.agg(F.avg("toxic").alias("share")).first()["share"]
     toxic = labels.where("toxic = 1").select("doc_id").distinct()
-    order = F.xxhash64("doc_id")
-    chosen = toxic.orderBy(order).limit(most_positive).withColumn("positive", F.lit(True))
-    others = (docs.where(usable & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .orderBy(order).limit(most_unlabelled).withColumn("positive", F.lit(False)))
+    chosen = sample_by_hash(toxic, "doc_id", most_positive).withColumn("positive", F.lit(True))
+    others = docs.where(usable & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    others = sample_by_hash(others, "doc_id", most_unlabelled).withColumn("positive", F.lit(False))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen.unionByName(others)), "doc_id")
 
     def vocabulary(batches):
@@ -114,7 +113,7 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column, most_positive: int
         groups[flag].append(np.frombuffer(words.as_buffer(), np.uint64))
     if not groups[True] or not groups[False]:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -50.0)
-    words = choose_words(groups[True], groups[False], most_words)
+    words = choose_words(groups[True], groups[False])
     tables = [np.array([np.isin(words, text, assume_unique=True) for text in groups[flag]]) for flag in (True, False)]
     prior = min(max(prior if prior is not None else known or 0.0, 0.01), 0.9)
     return ToxicityModel(words, *fit_positive_unlabelled(*tables, prior))

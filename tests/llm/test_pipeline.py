@@ -27,3 +27,15 @@ def test_stages_keep_clean_documents_once(spark):
     clean = {d for d in range(400) if d % 4 in (0, 3)}
     assert len(kept - clean - {2000}) <= 2 and len(clean - kept) <= 2
     assert packed.where("doc_id = 0 and start = 0").count() == 1
+
+
+def test_extra_columns_and_empty_tables(spark):
+    """Columns named like those that the stages work with keep their values."""
+    rows = [(d, f"some words of text number {d} and so on", 0.5, 7, "k", "h", "d") for d in range(6)] + [(9, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score double, predicted int, kept string, text_hash string, document string")
+    folder = new_run_dir(spark, "sample")
+    spark.createDataFrame([(0, 1, 1), (1, 1, 0)], "doc_id long, quality int, toxic int").where("doc_id > 5").write.parquet(f"{folder}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(map(tuple, stage(spark, docs, folder).collect())) == rows
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), folder).count() == 0
