@@ -19,25 +19,42 @@ from purchaselens.llm.token_ids import tokenizer_path
 from purchaselens.session import new_run_dir
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Id and text beside the whole row, so a document's other columns may have any name."""
+    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that a classifier learnt from all toxicity labels does not reject.
+
+    A null text counts as an empty one; repeated rows are judged alike. Without
+    a toxic label, and from an empty table, nothing is dropped.
+    """
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.score_toxicity(_whole(docs), model).where("predicted = 0").select("document.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the documents that a classifier learnt from all quality labels accepts.
+
+    A null text counts as an empty one; repeated rows are judged alike. Without
+    labels nothing is dropped.
+    """
     model = quality_trees.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return quality_trees.score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return quality_trees.score_quality(_whole(docs), model).where("predicted = 1").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group; rows without an id stay, repeated rows count once."""
     groups = ngram_join.ngram_jaccard_components(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text")).join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
-    return docs.dropDuplicates(["doc_id", "text_hash"]).drop("text_hash")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
+    rows = _whole(docs).withColumn("text_hash", F.xxhash64("text"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Lay out the token ids of all documents in sequences, one row per piece (see :func:`purchaselens.llm.packing.pack`)."""
     return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
 
 
