@@ -19,9 +19,12 @@ from purchaselens.llm.token_ids import tokenizer_path
 from purchaselens.session import new_run_dir
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """Id and text beside the whole row, so a document's other columns may have any name."""
-    return docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+def _apart(docs: DataFrame) -> tuple[DataFrame, list]:
+    """Id and text beside all other columns as ``rest``, so that these may have any name, and the columns that undo it."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(F.lit(True).alias("present"), *[docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(others)])
+    back = [F.col(f"rest.c{others.index(c)}").alias(c) if c in others else F.col(c) for c in docs.columns]
+    return docs.select("doc_id", "text", rest.alias("rest")), back
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +34,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     a toxic label, and from an empty table, nothing is dropped.
     """
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return toxicity.score_toxicity(_whole(docs), model).where("predicted = 0").select("document.*")
+    rows, back = _apart(docs)
+    return toxicity.score_toxicity(rows, model).where("predicted = 0").select(back)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,16 +45,17 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     labels nothing is dropped.
     """
     model = quality_trees.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return quality_trees.score_quality(_whole(docs), model).where("predicted = 1").select("document.*")
+    rows, back = _apart(docs)
+    return quality_trees.score_quality(rows, model).where("predicted = 1").select(back)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group; rows without an id stay, repeated rows count once."""
     groups = ngram_join.ngram_jaccard_components(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    rows = _whole(docs).withColumn("text_hash", F.xxhash64("text"))
-    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text_hash"]).select("document.*")
+    rows, back = _apart(docs)
+    rows = rows.withColumn("text_hash", F.xxhash64("text")).join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "text_hash"]).select(back)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
