@@ -99,6 +99,15 @@ def _identity(found: np.ndarray) -> int:
     return int(mix(mix(found).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(found)))[0] >> np.uint64(1))
 
 
+def outline(found: np.ndarray) -> bytes:
+    """Which of ``2 ** k`` slots, given by the low bits of the hashes, hold an odd number of a set's members.
+
+    The two halves of an outline combine to the one with half as many slots.
+    """
+    slots = 1 << max(6, (4 * len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(slots - 1)).view(np.int64), minlength=slots) & 1, bitorder="little").tobytes()
+
+
 def ngram_sets(docs: DataFrame, ngram: int) -> DataFrame:
     """(node, n_shingles, class) per row of (node, text); rows with equal sets share a class."""
     def describe(batches):
@@ -160,15 +169,19 @@ def _maybe_in(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: st
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs (a, b) of classes whose full sets are similar enough.
 
-    How many members two sets have in each of 256 ranges already bounds their
-    difference from below, so full sets only travel for pairs that can pass.
+    Members are dealt to slots, at least four for each, and a set's outline says
+    which slots hold an odd number. Every slot where two outlines disagree stands for
+    a member of one set only, so full sets, sixteen times as large, only travel for
+    pairs that can pass.
     """
     def enough(common: float, total: int) -> bool:
         return common * threshold.denominator >= (total - common) * threshold.numerator
 
     def possible(x: bytes, y: bytes, total: int) -> bool:
-        apart = np.abs(np.frombuffer(x, np.uint8).astype(np.int16) - np.frombuffer(y, np.uint8)).sum()
-        return enough((total - int(apart)) / 2, total)
+        x, y = (np.frombuffer(outline, np.uint8) for outline in sorted((x, y), key=len))
+        while len(y) > len(x):
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+        return enough((total - int(np.bitwise_count(x ^ y).sum())) / 2, total)
 
     def similar(x: bytes, y: bytes, total: int) -> bool:
         both = np.sort(np.concatenate((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64))))
@@ -183,7 +196,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
                 yield batch.select(["a", "b"]).filter(kept)
         return run
 
-    for column, test in (("ranges", possible), ("members", similar)):
+    for column, test in (("outline", possible), ("members", similar)):
         pairs = compact(materialize(pairs))
         left = _maybe_in(sets, "class", pairs, "a").select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col(column).alias("left"))
         right = _maybe_in(sets, "class", pairs, "b").select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col(column).alias("right"))
@@ -275,15 +288,14 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
         for _, sets in _sets(batches, ngram):
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_identity(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([np.minimum(np.bincount((s >> np.uint64(56)).view(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
-                           for s in sets], pa.binary()),
+                 pa.array([outline(s) for s in sets], pa.binary()),
                  pa.array([np.packbits(np.bincount((s >> np.uint64(55)).view(np.int64), minlength=512) & 1).view(np.int64)
                            for s in sets], pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "ranges", "odd", "members"])
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "outline", "odd", "members"])
 
     first = materialize(first.join(near, "class").select("first"))
     one_each = _maybe_in(docs, "node", first, "first").join(first, F.col("node").eqNullSafe(F.col("first")), "left_semi")
-    sets = one_each.mapInArrow(contents, "class long, n long, ranges binary, odd array<long>, members binary")
+    sets = one_each.mapInArrow(contents, "class long, n long, outline binary, odd array<long>, members binary")
     sets = compact(materialize(sets), rows_per_partition=10_000)
     labels = _components(members, sets, threshold, most_passes)
     labels = labels.select("class", F.col("component").alias("joined"))
