@@ -62,7 +62,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def embedding_links(vectors: DataFrame, threshold: float = 0.93, nearest: int = 6, most_block: int = 1000) -> DataFrame:
+def embedding_links(vectors: DataFrame, threshold: float = 0.93, nearest: int | None = None, most_block: int = 1000) -> DataFrame:
     """(vec_id, n_links, component_id, kept) per row of (vec_id, embedding, label).
 
     Rows link when their labels are equal and their cosine reaches ``threshold``.
@@ -80,7 +80,10 @@ def embedding_links(vectors: DataFrame, threshold: float = 0.93, nearest: int =
     entries = rows.where("same is not null").groupBy("same").agg(
         F.count(F.lit(1)).alias("n"), F.first("label").alias("label"), F.first("v").alias("v"))
     entries = materialize(entries.select(F.xxhash64("same").alias("entry"), "same", "n", F.xxhash64("label", F.size("v")).alias("within"), "v"))
-    pivots = max(32, int(4 * entries.count() ** 0.5))
+    size = entries.count()
+    pivots = max(32, int(4 * size ** 0.5))
+    # Among more pivots two near vectors share fewer, so each tenfold growth from a million on adds one.
+    nearest = nearest or 6 + max(0, len(str(size)) - 6)
 
     def describe(batches):
         for batch in batches:

@@ -49,11 +49,11 @@ def choose_pairs(codes: np.ndarray, least: int, most: int) -> np.ndarray:
     return np.sort(np.array(chosen, np.uint64))
 
 
-def compress(ids: np.ndarray, end_id: int, terminals: int, rounds: int = 6, least: int = 64,
+def compress(ids: np.ndarray, end_id: int, terminals: int, least: int = 64,
              most_rules: int = 1500) -> tuple[np.ndarray, np.ndarray]:
-    """(symbols, rules): each round replaces many frequent pairs at once; rules has one row (left, right) each."""
+    """(symbols, rules): each round replaces many frequent pairs at once, until none is left; rules has one row (left, right) each."""
     symbols, rules, used = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], 0
-    for _ in range(rounds):
+    while True:
         # Counts by a short hash rule out most pairs before the exact count.
         slots = (symbols[:-1] * np.uint32(0x9E3779B1) ^ symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(14)
         often = np.bincount(slots, minlength=1 << 18) >= least
