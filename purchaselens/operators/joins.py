@@ -24,12 +24,6 @@ def join_keep_all(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return left.join(right, on=list(keys), how=how).select(*order)
 
 
-def keep_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the listed columns that exist, in the table's own order."""
-    wanted = set(names)
-    return df.select([c for c in df.columns if c in wanted])
-
-
 def drop_by_prefix(df: DataFrame, prefix: str) -> DataFrame:
     """Drop every column whose name starts with ``prefix``, ignoring case."""
     p = prefix.lower()

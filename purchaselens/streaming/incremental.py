@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from purchaselens.operators import eventlog as ev
 from purchaselens.plans import delivery as dl
 from purchaselens.plans import payment as pm
-from purchaselens.session import exists, list_dirs, read_text, write_text
+from purchaselens.session import list_dirs, read_text, write_text
 
 
 class CommitLog:
@@ -198,7 +198,3 @@ class IncrementalPaymentMart:
         out = self.log.new_folder("mart", seq)
         mart.write.parquet(out)
         return self.log.commit({"seq": seq, "mart": out, "fingerprints": print_dir})
-
-
-def has_commit(spark: SparkSession, root: str) -> bool:
-    return exists(spark, f"{root.rstrip('/')}/_commits")
