@@ -48,3 +48,10 @@ def test_stream_reports_equal_batch_counts(spark, small_dir):
     assert same_rows(jobs.stream_daily_receipts(spark, small_dir).select("day", "receipts", "cases", "late").collect(), want.collect())
     want = timed.groupBy(F.to_date("_LOADED")).agg(F.count("*"), F.count_if(F.col("time").isNull()), F.sum("late"), F.max("delay"))
     assert same_rows(jobs.late_arrival_report(spark, small_dir).collect(), want.collect())
+
+
+@pytest.mark.parametrize("name, extract", [("activity_stream_ingest", "activity")])
+def test_streams_read_an_extract_in_part_files(spark, small_dir, name, extract):
+    parts = new_run_dir(spark, "part_files")
+    spark.read.parquet(f"{small_dir}/{extract}.parquet").repartition(3).write.parquet(f"{parts}/{extract}.parquet")
+    assert same_rows(getattr(jobs, name)(spark, parts).collect(), getattr(jobs, name)(spark, small_dir).collect())
