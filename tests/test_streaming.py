@@ -51,7 +51,8 @@ def test_stream_reports_equal_batch_counts(spark, small_dir):
 
 
 @pytest.mark.parametrize("name, extract", [("activity_stream_ingest", "activity"), ("late_arrival_report", "activity"),
-                                          ("stream_case_milestones", "activity"), ("stream_daily_receipts", "activity")])
+                                          ("stream_case_milestones", "activity"), ("stream_daily_receipts", "activity"),
+                                          ("stream_payment_status", "bseg")])
 def test_streams_read_an_extract_in_part_files(spark, small_dir, name, extract):
     parts = new_run_dir(spark, "part_files")
     spark.read.parquet(f"{small_dir}/{extract}.parquet").repartition(3).write.parquet(f"{parts}/{extract}.parquet")
