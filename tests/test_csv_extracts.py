@@ -10,7 +10,7 @@ import pytest
 from purchaselens import jobs
 from purchaselens.constants import EXTRACTS
 from purchaselens.session import new_run_dir
-from purchaselens.sources.csv_export import write_csv
+from purchaselens.sources.csv_export import read_csv, write_csv
 from purchaselens.sources.extracts import read_extract
 from tests.conftest import same_rows
 
@@ -61,3 +61,12 @@ def test_a_file_without_a_needed_column_is_refused(spark, small_dir):
         write_csv(read_extract(spark, small_dir, name).limit(3).drop("ERNAM"), f"{folder}/{name}.csv", null="")
     with pytest.raises(ValueError, match="ERNAM"):
         jobs.marts_from_csv(spark, folder)
+
+
+def test_large_csv_tables_come_in_several_files(spark):
+    rows = spark.range(25).coalesce(1).selectExpr("id", "concat('line\n', id) AS text")
+    path = new_run_dir(spark, "csv_files")
+    assert write_csv(rows, path, rows_per_file=10) == 25
+    files = spark.read.text(path, wholetext=True).collect()
+    assert len(files) == 3 and all(f.value.startswith("id,text\n") for f in files)
+    assert same_rows(read_csv(spark, path, "id long, text string").collect(), rows.collect())
