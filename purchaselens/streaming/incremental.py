@@ -106,9 +106,11 @@ class IncrementalDeliveryMart:
         last = self.log.last() or {"seq": 0, "buckets": self.buckets, "state": {}, "mart": {}}
         seq = last["seq"] + 1
         news, schema = self._write(ev.case_states(ev.activity_typed(events)), "news", seq)
-        fresh = self.spark.read.schema(schema).parquet(*news.values()) if news else self.spark.createDataFrame([], schema)
         before = self._stored("state", set(news))
-        states, state_schema = self._write(ev.merge_states(fresh.unionByName(before) if before is not None else fresh), "state", seq)
+        states, state_schema = news, schema
+        if before is not None:
+            fresh = self.spark.read.schema(schema).parquet(*news.values())
+            states, state_schema = self._write(ev.merge_states(fresh.unionByName(before)), "state", seq)
         merged = self.spark.read.schema(state_schema).parquet(*states.values()) if states else self.spark.createDataFrame([], state_schema)
         rows = dl.delivery_mart(ev.state_lead_times(merged), ekpo, dl.requisition_requesters(eban))
         mart, mart_schema = self._write(rows, "mart", seq)

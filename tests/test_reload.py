@@ -79,3 +79,12 @@ def test_restatements_are_the_differences_between_loads(spark, scale):
         assert r.status == ("changed" if old[2] else "added")
         assert (r.old_firstreceivetime, r.old_gddays and round(r.old_gddays, 6), r.old_deliveries, r.old_changes) == old
         assert (r.new_firstreceivetime, r.new_gddays and round(r.new_gddays, 6), r.new_deliveries, r.new_changes) == new
+
+
+def test_first_load_is_written_once(spark, small_dir):
+    root = new_run_dir(spark, "first_load")
+    activity, _, ekpo, eban = tables(spark, small_dir)
+    store = IncrementalDeliveryMart(spark, root)
+    store.run_load(1, activity, ekpo, eban)
+    assert list_dirs(spark, root) == ["_commits", "mart", "news"]
+    assert same_rows(store.mart().collect(), jobs.delivery_mart_build(spark, small_dir).collect())
