@@ -142,7 +142,8 @@ def activity_transitions(typed: DataFrame) -> DataFrame:
     """
     event = F.struct("time", "ACTIVITY_EN")
     events = (typed.where(F.col("time").isNotNull() & F.col("ACTIVITY_EN").isNotNull())
-              .select(*CASE_KEY, F.date_trunc("day", "time").alias("day"), event.alias("event")))
+              .select(*CASE_KEY, F.date_trunc("day", "time").alias("day"), event.alias("event"))
+              .repartition(*CASE_KEY, "day"))  # one shuffle of parsed events, which both uses below share
     in_day = Window.partitionBy(*CASE_KEY, "day").orderBy("event")
     within = events.select(*CASE_KEY, F.col("event").alias("from"), F.lead("event").over(in_day).alias("to")).where("to is not null")
     days = events.groupBy(*CASE_KEY, "day").agg(F.min("event").alias("first"), F.max("event").alias("last"))

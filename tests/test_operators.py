@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from purchaselens import jobs
 from purchaselens.functions.timeparse import duckdb_time_rule, parse_event_time
 from purchaselens.operators import models as md
 from purchaselens.operators import roc
@@ -195,3 +196,9 @@ def test_month_that_repeats_the_year_gets_no_estimate():
         late = rng.random(n) < 0.5
         x = np.column_stack([np.ones(n), 2022 + late, np.where(late, 1, 12), rng.normal(5000, 900, n)]).astype(float)
         assert md.estimable(x.T @ x) == [0, 1, 3]
+
+
+def test_activity_transitions_parse_and_shuffle_events_once(spark, small_dir):
+    found = jobs.activity_transitions(spark, small_dir)
+    found.collect()
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
