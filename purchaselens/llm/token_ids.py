@@ -59,6 +59,8 @@ class TextEncoder:
         self.model, self.characters = self.tokenizer.model, byte_characters()
         self.blanks_count = self._whole(" a") != self._whole("a")
         self.case_counts = self._whole("A") != self._whole("a")
+        letters = [c for c in map(chr, range(0x80, 0x250)) if c.isalpha() and c.lower().isalpha()]
+        self.plain_letters = self.blanks_count or all(self._whole(c) == self._letters(c if self.case_counts else c.lower()) for c in letters)
         self.marks = {mark: self._whole(mark) for mark in ",.\n"}
         self.first = _Known(self._first, most_words)
         self.later = _Known(self._later, most_words)
@@ -66,11 +68,20 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _letters(self, word: str, blank: str = "") -> bytes:
+        """Ids of a word of letters alone, which needs no splitting, only its bytes in the vocabulary's characters."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.characters)
+        return _packed([t.id for t in self.model.tokenize(self.characters[32] + word if blank else word)])
+
+    def _simple(self, word: str) -> bool:
+        """Whether the tokenizer changes nothing in a word but its case: accents stay, and letters do not combine."""
+        return word.isascii() or self.plain_letters and max(word) < "\u0250"
+
     def _word(self, word: str, blank: str = "") -> bytes:
-        """Ids of a word, after a blank or not; one of letters alone needs no splitting, only its bytes in the vocabulary's characters."""
-        if word.isalpha() and (self.blanks_count or word.isascii()):
-            known = (blank + word).encode().decode("latin-1").translate(self.characters) if self.blanks_count else word
-            return _packed([t.id for t in self.model.tokenize(known)])
+        """Ids of a word, after a blank or not."""
+        if word.isalpha() and (self.blanks_count or self._simple(word)):
+            return self._letters(word, blank)
         return self._whole(blank + word)
 
     def _first(self, piece: str) -> bytes | None:
@@ -78,8 +89,8 @@ class TextEncoder:
             return None
         if piece[-1:] in self.marks and piece[-2:-1].isalpha():
             return self._sum(self.first[piece[:-1]], self.marks[piece[-1]])
-        if not self.case_counts and piece.isascii() and piece != piece.lower():
-            return self.first[piece.lower()]
+        if not self.case_counts and piece != (lower := piece.lower()) and self._simple(piece):
+            return self.first[lower]
         return self._word(piece)
 
     def _later(self, piece: str) -> bytes | None:

@@ -100,3 +100,11 @@ def test_empty_tables(spark):
     path = new_run_dir(spark, "token-ids")
     grammar_store.write_store(docs, path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
     assert grammar_store.read_documents(spark, path).count() == 0
+
+
+def test_accented_words_are_encoded_without_splitting(monkeypatch):
+    encode = TextEncoder(tokenizer_path("word_bpe_49k.json"))
+    text = "École été, ÇA œuvre größe. Æther ŉ"
+    want = encode.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(encode, "_whole", None)
+    assert np.frombuffer(encode.encode(text), "<u4").tolist() == want
