@@ -139,11 +139,31 @@ def new_load_rows(reload: DataFrame, number: int) -> DataFrame:
     return reload.where((F.col("_LOAD") == number) & (F.col("_FIRST_LOAD") == number)).drop("_LOAD", "_FIRST_LOAD")
 
 
-def _fingerprint(df: DataFrame, key: str) -> DataFrame:
-    """Per key: row count and an order-independent sum of row hashes (a multiset fingerprint)."""
+def _row_hash(df: DataFrame) -> Column:
     # The hash skips nulls, so each column's null flag is hashed too: a value that changes columns must show.
-    h = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_h"))
+    return F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]).cast("decimal(38,0)")
+
+
+def _fingerprint(df: DataFrame, *keys: str) -> DataFrame:
+    """Per key: row count and an order-independent sum of row hashes (a multiset fingerprint)."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(_row_hash(df)).alias("_h"))
+
+
+PRINTS = ["n1", "h1", "n2", "h2", "n3", "h3"]
+DOCUMENT = ["RSEG_GJAHR", "RSEG_BELNR"]
+
+
+def _invoice_prints(links: DataFrame, lines: DataFrame, delivery_mart: DataFrame) -> DataFrame:
+    """Per invoice key, the fingerprints of its payment links, of its invoice lines and of their items' mart rows.
+
+    Mart rows are reduced to one fingerprint per item, and lines to one per
+    document, before they are joined, so only hashes travel.
+    """
+    items = _fingerprint(delivery_mart, "EBELN", "EBELP").withColumnsRenamed({"_n": "n3", "_h": "h3"})
+    documents = lines.join(items, ["EBELN", "EBELP"], "left").groupBy(*DOCUMENT).agg(
+        F.count(F.lit(1)).alias("n2"), F.sum("line_hash").alias("h2"), F.sum("n3").alias("n3"), F.sum("h3").alias("h3"))
+    paid = _fingerprint(links, "RBKPKEY", *DOCUMENT).withColumnsRenamed({"_n": "n1", "_h": "h1"})
+    return paid.join(documents, DOCUMENT, "left").groupBy("RBKPKEY").agg(*[F.sum(c).alias(c) for c in PRINTS])
 
 
 class IncrementalPaymentMart:
@@ -163,40 +183,33 @@ class IncrementalPaymentMart:
         last = self.log.last()
         return self.spark.read.parquet(last["mart"]) if last else None
 
+    def _stage(self, df: DataFrame, kind: str, seq: int) -> tuple[DataFrame, str]:
+        """Write rows that several steps read, so that they are computed once."""
+        path = self.log.new_folder(kind, seq)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
+
     def run(self, bseg: DataFrame, bkpf: DataFrame, rseg: DataFrame, delivery_mart: DataFrame) -> dict:
         last = self.log.last()
         seq = (last["seq"] + 1) if last else 1
         links = pm.payment_document_links(pm.payment_timeliness(bseg), bkpf).where(F.col("RBKPKEY").isNotNull())
+        links, _ = self._stage(links, "links", seq)
         lines = pm.invoice_line_dedup(rseg)
-        keyed_lines = links.select("RSEG_GJAHR", "RSEG_BELNR", "RBKPKEY").distinct().join(
-            lines, ["RSEG_GJAHR", "RSEG_BELNR"])
-        items = keyed_lines.select("RBKPKEY", "EBELN", "EBELP").distinct().join(
-            delivery_mart, ["EBELN", "EBELP"])
-        prints = (_fingerprint(links, "RBKPKEY").withColumnsRenamed({"_n": "n1", "_h": "h1"})
-                  .join(_fingerprint(keyed_lines, "RBKPKEY").withColumnsRenamed({"_n": "n2", "_h": "h2"}),
-                        "RBKPKEY", "full")
-                  .join(_fingerprint(items, "RBKPKEY").withColumnsRenamed({"_n": "n3", "_h": "h3"}),
-                        "RBKPKEY", "full"))
-        print_dir = self.log.new_folder("fingerprints", seq)
-        prints.write.parquet(print_dir)
-        prints = self.spark.read.parquet(print_dir)
+        lines, _ = self._stage(lines.select(*DOCUMENT, "EBELN", "EBELP", _row_hash(lines).alias("line_hash")), "lines", seq)
+        prints, print_dir = self._stage(_invoice_prints(links, lines, delivery_mart), "fingerprints", seq)
+        scoped_links = links
         if last:
             old = self.spark.read.parquet(last["fingerprints"])
-            cols = ["n1", "h1", "n2", "h2", "n3", "h3"]
             same = F.lit(True)
-            for c in cols:
+            for c in PRINTS:
                 same = same & F.col("a." + c).eqNullSafe(F.col("b." + c))
             touched = (prints.alias("a").join(old.alias("b"), "RBKPKEY", "full")
                        .where(~same).select("RBKPKEY"))
-        else:
-            touched = prints.select("RBKPKEY")
-        touched = touched.distinct()
-        scoped_links = links.join(touched, "RBKPKEY", "left_semi")
+            touched, _ = self._stage(touched, "touched", seq)
+            scoped_links = links.join(touched, "RBKPKEY", "left_semi")
         bridge = pm.invoice_item_bridge(scoped_links, lines)
-        fresh = pm.payment_mart(scoped_links, pm.invoice_rollup(bridge, delivery_mart))
-        mart = fresh
+        mart = pm.payment_mart(scoped_links, pm.invoice_rollup(bridge, delivery_mart))
         if last:
-            mart = self.spark.read.parquet(last["mart"]).join(touched, "RBKPKEY", "left_anti").unionByName(fresh)
-        out = self.log.new_folder("mart", seq)
-        mart.write.parquet(out)
+            mart = self.spark.read.parquet(last["mart"]).join(touched, "RBKPKEY", "left_anti").unionByName(mart)
+        _, out = self._stage(mart, "mart", seq)
         return self.log.commit({"seq": seq, "mart": out, "fingerprints": print_dir})

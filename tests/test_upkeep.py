@@ -8,10 +8,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from purchaselens import jobs
+from purchaselens.plans import payment
 from purchaselens.session import new_run_dir
 from purchaselens.sources.csv_export import plain_number
 from purchaselens.sources.extracts import check_required
-from purchaselens.streaming.incremental import IncrementalDeliveryMart, _fingerprint
+from purchaselens.streaming.incremental import IncrementalDeliveryMart, IncrementalPaymentMart, _fingerprint
+from tests.conftest import same_rows
 
 
 def test_plain_numbers_read_back_equal(spark):
@@ -55,3 +58,31 @@ def test_missing_column_fails_the_load(spark, small_dir, table, column):
     check_required(table, frame)
     with pytest.raises(ValueError, match=column):
         check_required(table, frame.drop(column))
+
+
+def test_payment_mart_follows_every_kind_of_change(spark, small_dir):
+    bseg, bkpf, rseg = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("bseg", "bkpf", "rseg"))
+    delivered = jobs.delivery_mart_build(spark, small_dir)
+    some = F.pmod(F.hash("BELNR"), F.lit(5)) == 0
+    repriced = delivered.withColumn("NETPR", F.when(F.pmod(F.hash("EBELN"), F.lit(7)) == 0, 1.0).otherwise(F.col("NETPR")))
+    store = IncrementalPaymentMart(spark, new_run_dir(spark, "payments"))
+    for lines, invoices, mart in [(bseg, rseg, delivered), (bseg.where(~some), rseg, delivered), (bseg, rseg.where(~some), delivered),
+                                  (bseg, rseg, repriced), (bseg.unionByName(bseg.where(some)), rseg, delivered)]:
+        store.run(lines, bkpf, invoices, mart)
+        links = payment.payment_document_links(payment.payment_timeliness(lines), bkpf).where("RBKPKEY is not null")
+        bridge = payment.invoice_item_bridge(links, payment.invoice_line_dedup(invoices))
+        want = payment.payment_mart(links, payment.invoice_rollup(bridge, mart))
+        assert not want.isEmpty() and same_rows(store.mart().select(want.columns).collect(), want.collect())
+
+
+def test_payment_mart_reads_the_dates_of_payment_lines_once(spark, small_dir, monkeypatch):
+    plans, bridge = [], payment.invoice_item_bridge
+
+    def noted(links, lines):
+        plans.append(links._jdf.queryExecution().optimizedPlan().toString())
+        return bridge(links, lines)
+
+    monkeypatch.setattr(payment, "invoice_item_bridge", noted)
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("bseg", "bkpf", "rseg")]
+    IncrementalPaymentMart(spark, new_run_dir(spark, "payments")).run(*tables, jobs.delivery_mart_build(spark, small_dir))
+    assert plans and not any("regexp_replace" in plan for plan in plans)
