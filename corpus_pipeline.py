@@ -59,8 +59,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out the token ids of all documents in sequences, one row per piece (see :func:`purchaselens.llm.packing.pack`)."""
-    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    """Lay out the token ids of all documents in sequences, one row per piece (see :func:`purchaselens.llm.packing.pack`).
+
+    The workers still hold memory of the earlier stages, so few words are kept with their ids.
+    """
+    return packing.pack(docs, tokenizer_path("word_bpe_49k.json"), end_id=1, most_words=80_000)
 
 
 STAGES = [

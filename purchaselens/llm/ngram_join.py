@@ -14,6 +14,8 @@ than ``g`` empty ones. Only such sets get more keys: the one-deletion neighbourh
 of their segments where these are sure to meet, and otherwise their smallest members,
 of which two similar sets always share one. A larger ``g`` means more segments but
 fewer such sets; each band takes the ``g`` with the fewest keys to be expected.
+Large sets have hundreds of segments, of which about a hundred are indexed: the chance
+that two linked sets agree in none of those is below 2 ** -64, that of two words with one hash.
 
 Sets that share a key are candidates, and every link is verified on the full
 sets. Equal sets are one class from the start. A group of near copies shares
@@ -64,6 +66,18 @@ def size_bands(threshold: Fraction, doublings: int) -> tuple[list[int], list[int
     return limits, differ, [n + 1 + spare_segments(size, n) if n else 0 for size, n in zip(limits, differ)]
 
 
+@functools.lru_cache
+def enough_segments(segments: int, differ: int, threshold: Fraction) -> int:
+    """How many segments two linked sets need so that the chance to agree in no filled one is below 2 ** -64.
+
+    Hashes fall into any segment alike. One agrees if none of at most ``differ`` members falls into it,
+    and is filled if one of the common members does.
+    """
+    common = threshold ** 2 * differ * (1 + threshold) / (2 * (1 - threshold))
+    alike = (1 - 1 / segments) ** differ * (1 - (1 - 1 / segments) ** float(common))
+    return min(segments, math.ceil(-64 * math.log(2) / math.log1p(-alike)))
+
+
 def segment_keys(found: np.ndarray, band: int, segments: int, differ: int, threshold: Fraction) -> np.ndarray:
     """Index keys of one sorted set for a band whose linked sets differ in at most ``differ`` members."""
     edges = np.searchsorted(found, (np.arange(1, segments, dtype=np.uint64) * np.uint64(2**64 // segments)))
@@ -76,7 +90,7 @@ def segment_keys(found: np.ndarray, band: int, segments: int, differ: int, thres
     full = held > 0
     keys = mix(content[full] + salt[full])
     if segments - len(keys) < segments - differ:
-        return keys
+        return keys[:full[:enough_segments(segments, differ, threshold)].sum()]
     # Sets that agree in empty segments only differ by one member or more in each filled one. Where both hold
     # something and differ by one, a deletion meets the other's content; else a segment of several members counts double.
     of = np.repeat(np.arange(segments), held)
@@ -205,22 +219,49 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     return pairs
 
 
+def most_apart(threshold: Fraction, places: int = 512) -> int:
+    """In how many bits of :func:`smallest_bits` linked sets differ at most, but for a chance below 2 ** -64.
+
+    Each bit differs with a chance of ``(1 - threshold) / 2`` or less; this is the Chernoff bound.
+    """
+    chance = float(1 - threshold) / 2
+    for apart in range(math.ceil(places * chance), places):
+        x = apart / places
+        if x > chance and places * (x * math.log(x / chance) + (1 - x) * math.log((1 - x) / (1 - chance))) > 64 * math.log(2):
+            return apart
+    return places
+
+
+def smallest_bits(found: np.ndarray) -> np.ndarray:
+    """For each of 512 ranges the lowest bit of a sorted set's smallest member there; the same member is the smallest of most similar sets."""
+    ranges = found >> np.uint64(55)
+    first = np.append(True, ranges[1:] != ranges[:-1])[:len(found)]
+    bits = np.zeros(512, np.uint8)
+    bits[ranges[first].astype(np.int64)] = found[first] & np.uint64(1)
+    return np.packbits(bits).view(np.int64)
+
+
 def _pairs_apart(open_members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of classes that share a key, lie in different components and may be similar enough.
 
     Each row carries which of 512 ranges hold an odd number of its set's members.
-    Where two sets disagree in that, they differ in a member, so most pairs just
-    below the threshold end inside the join.
+    Where two sets disagree in that, they differ in a member, so most pairs of small sets just
+    below the threshold end inside the join. Large sets differ in most ranges anyway; what
+    drops their pairs is how often the smallest members of the ranges differ. A row also has
+    the first of its class's smaller keys: two classes that share one of those met there already.
     """
-    sketched = sets.select("class", "n", *[F.col("odd")[i].alias(f"odd{i}") for i in range(8)])
-    rows = open_members.join(sketched, "class")
+    sketched = sets.select("class", "n", *[F.col(name)[i].alias(f"{name}{i}") for name in ("odd", "low") for i in range(8)])
+    keys = open_members.groupBy("class", "component").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    rows = keys.join(sketched, "class").select("*", F.posexplode("keys").alias("place", "key"))
+    rows = rows.withColumn("met", F.slice("keys", F.lit(1), F.least("place", F.lit(12)))).drop("keys", "place")
     other = rows.select("key", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "key"])
-    differ = sum(F.bit_count(F.col(f"odd{i}").bitwiseXOR(F.col(f"odd{i}_b"))) for i in range(8))
+    odd, low = (sum(F.bit_count(F.col(f"{name}{i}").bitwiseXOR(F.col(f"{name}{i}_b"))) for i in range(8)) for name in ("odd", "low"))
     up, down = threshold.numerator, threshold.denominator
     return rows.join(other, "key").where(
         (F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b"))
         & (F.least("n", "n_b") * down >= F.greatest("n", "n_b") * up)
-        & (differ * (up + down) <= (F.col("n") + F.col("n_b")) * (down - up))
+        & (odd * (up + down) <= (F.col("n") + F.col("n_b")) * (down - up)) & (low <= most_apart(threshold))
+        & ~F.arrays_overlap("met", "met_b")
     ).select(F.col("class").alias("a"), F.col("class_b").alias("b"))
 
 
@@ -291,11 +332,12 @@ def ngram_jaccard_components(docs: DataFrame, ngram: int = 5, threshold: Fractio
                  pa.array([outline(s) for s in sets], pa.binary()),
                  pa.array([np.packbits(np.bincount((s >> np.uint64(55)).view(np.int64), minlength=512) & 1).view(np.int64)
                            for s in sets], pa.list_(pa.int64())),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "outline", "odd", "members"])
+                 pa.array([smallest_bits(s) for s in sets], pa.list_(pa.int64())),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "n", "outline", "odd", "low", "members"])
 
     first = materialize(first.join(near, "class").select("first"))
     one_each = _maybe_in(docs, "node", first, "first").join(first, F.col("node").eqNullSafe(F.col("first")), "left_semi")
-    sets = one_each.mapInArrow(contents, "class long, n long, outline binary, odd array<long>, members binary")
+    sets = one_each.mapInArrow(contents, "class long, n long, outline binary, odd array<long>, low array<long>, members binary")
     sets = compact(materialize(sets), rows_per_partition=10_000)
     labels = _components(members, sets, threshold, most_passes)
     labels = labels.select("class", F.col("component").alias("joined"))

@@ -81,7 +81,8 @@ def window_ends(cuts: np.ndarray, cost: np.ndarray, size: int) -> np.ndarray:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, sentence_cost: float = 4.0,
-         word_cost: float = 16.0, most_tokens: int = 1_000_000, keep_ids: bool = True) -> DataFrame:
+         word_cost: float = 16.0, most_tokens: int = 1_000_000, keep_ids: bool = True,
+         most_words: int = 400_000) -> DataFrame:
     """One row per piece of a document in a sequence, documents in the order in which each task reads them.
 
     ``start`` and ``length`` say which of the document's ids the piece holds and
@@ -89,7 +90,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, sentenc
     uint32 (null without ``keep_ids``). Every document ends with ``end_id``, so a
     null or empty text is that id alone. Repeated rows are packed each. A task
     lays out about ``most_tokens`` ids at a time, always whole documents, so its
-    memory does not grow with its share of the corpus. Other columns are ignored.
+    memory does not grow with its share of the corpus. Fewer ``most_words`` kept with
+    their ids save memory and cost time. Other columns are ignored.
     """
     def lay_out(names: list, texts: list[bytes], first: int, ends_sentence: np.ndarray) -> tuple[pa.RecordBatch, int]:
         ids = np.frombuffer(b"".join(texts), "<u4")
@@ -109,7 +111,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, size: int = 2048, sentenc
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [c.split()[0] for c in PIECES.split(", ")]), len(windows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encode, end = encoder(tokenizer, most_words), np.array([end_id], "<u4").tobytes()
         marks = encode.ends_sentence()
         marks = np.append(marks, np.zeros(max(0, end_id + 1 - len(marks)), bool))
         number = TaskContext.get().partitionId() << 40

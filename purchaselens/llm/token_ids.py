@@ -124,14 +124,14 @@ class TextEncoder:
         return table
 
 
-_encoders: dict[str, TextEncoder] = {}
+_encoders: dict[tuple[str, int], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, most_words: int = 400_000) -> TextEncoder:
     """The encoder of a file, kept for as long as the worker lives."""
-    if path not in _encoders:
-        _encoders[path] = TextEncoder(path)
-    return _encoders[path]
+    if (path, most_words) not in _encoders:
+        _encoders[path, most_words] = TextEncoder(path, most_words)
+    return _encoders[path, most_words]
 
 
 def tokenizer_path(name: str) -> str:

@@ -10,7 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from purchaselens.llm.ngram_join import ngram_jaccard_components, segment_keys, size_bands
+from purchaselens.llm.ngram_join import _pairs_apart, most_apart, ngram_jaccard_components, segment_keys, size_bands, smallest_bits
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,3 +90,34 @@ def test_linked_sets_always_share_a_key(threshold):
             tried += 1
             assert keys(left) & keys(right)
     assert tried > 2000
+
+
+def similar_sets(rng, size, threshold):
+    """Two sets of random hashes, together ``size`` of them, that are just similar enough."""
+    pool = rng.permutation(np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)))
+    common = math.ceil(len(pool) * threshold)
+    cut = (common + len(pool)) // 2
+    return np.sort(pool[:cut]), np.sort(np.append(pool[:common], pool[cut:]))
+
+
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(9, 10)])
+def test_large_sets_need_few_keys(threshold):
+    rng = np.random.default_rng(5)
+    limits, differ, segments = size_bands(threshold, 15)
+    for size in (1500, 4000, 9000) * 20:
+        pair = similar_sets(rng, size, threshold)
+        band = int(np.searchsorted(limits, max(map(len, pair)), "right")) - 1
+        left, right = (set(segment_keys(s, band, segments[band], differ[band], threshold).tolist()) for s in pair)
+        assert left & right and len(left) < 130
+        assert np.bitwise_count((smallest_bits(pair[0]) ^ smallest_bits(pair[1])).view(np.uint64)).sum() <= most_apart(threshold)
+
+
+def test_each_pair_is_tried_once(spark):
+    """Two sets that share ten keys make one pair, and a large set of other members makes none with them."""
+    rng = np.random.default_rng(6)
+    found = [*similar_sets(rng, 6000, Fraction(4, 5)), similar_sets(rng, 6000, Fraction(4, 5))[0]]
+    odd = [np.packbits(np.bincount((s >> np.uint64(55)).view(np.int64), minlength=512) & 1).view(np.int64).tolist() for s in found]
+    sets = spark.createDataFrame([(c, len(s), odd[c], smallest_bits(s).tolist()) for c, s in enumerate(found)],
+                                 "class long, n long, odd array<long>, low array<long>")
+    members = spark.createDataFrame([(k, c, c) for k in range(10) for c in range(3)], "key long, class long, component long")
+    assert [tuple(r) for r in _pairs_apart(members, sets, Fraction(4, 5)).collect()] == [(0, 1)]

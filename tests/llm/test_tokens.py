@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from purchaselens.llm import grammar_store, packing
-from purchaselens.llm.token_ids import TextEncoder, tokenizer_path
+from purchaselens.llm.token_ids import TextEncoder, encoder, tokenizer_path
 from purchaselens.session import new_run_dir
 
 #: Invented texts with unusual white space, marks and scripts.
@@ -108,3 +108,11 @@ def test_accented_words_are_encoded_without_splitting(monkeypatch):
     want = encode.tokenizer.encode(text, add_special_tokens=False).ids
     monkeypatch.setattr(encode, "_whole", None)
     assert np.frombuffer(encode.encode(text), "<u4").tolist() == want
+
+
+def test_fewer_words_can_be_kept():
+    path = tokenizer_path("word_bpe_49k.json")
+    few = encoder(path, 30)
+    assert few is encoder(path, 30) and few is not encoder(path)
+    few.encode(" ".join(f"w{i}" for i in range(500)))
+    assert len(few.first) <= 30
