@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purchaselens.llm.token_ids import encoder, tokenizer_path
+from purchaselens.llm.words import text_slices
 from purchaselens.session import new_run_dir
 
 BLOCK = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("before", pa.int64()), ("n_ids", pa.int64()),
@@ -123,14 +124,19 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, block_i
                    "symbols": symbols.astype(width).tobytes()}
             return pa.RecordBatch.from_pylist([row], BLOCK)
 
-        for batch in batches:
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                names.append(name)
-                texts.append(encode.encode(text.as_py()) + end)
-                held += len(texts[-1]) // 4
-                if held >= block_ids:
-                    yield packed()
-                    block, before, names, texts, held = block + 1, before + held, [], [], 0
+        def encoded() -> Iterator[tuple[int | None, bytes]]:
+            for batch in batches:
+                for first, last, _, _ in text_slices(batch.column("text"), 16_000_000):
+                    part = batch.slice(first, last - first)
+                    yield from zip(part.column("doc_id").to_pylist(), encode.encode_all(part.column("text")).to_pylist())
+
+        for name, ids in encoded():
+            names.append(name)
+            texts.append(ids + end)
+            held += len(texts[-1]) // 4
+            if held >= block_ids:
+                yield packed()
+                block, before, names, texts, held = block + 1, before + held, [], [], 0
         if names:
             yield packed()
 

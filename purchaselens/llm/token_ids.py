@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
+import string
 import struct
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 
@@ -71,7 +76,7 @@ class TextEncoder:
     def _letters(self, word: str, blank: str = "") -> bytes:
         """Ids of a word of letters alone, which needs no splitting, only its bytes in the vocabulary's characters."""
         if not word.isascii():
-            word = word.encode().decode("latin-1").translate(self.characters)
+            word = codecs.charmap_decode(word.encode(), "strict", self.characters)[0]
         return _packed([t.id for t in self.model.tokenize(self.characters[32] + word if blank else word)])
 
     def _simple(self, word: str) -> bool:
@@ -116,6 +121,56 @@ class TextEncoder:
         parts = [self.first[pieces[0]], *map(self.later.__getitem__, pieces[1:])]
         return self._whole(text) if None in parts else b"".join(parts)
 
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words of letters that follow a blank."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), " ")[0].as_py()
+        blank, tokenize = self.characters[32], self.model.tokenize
+        text = codecs.charmap_decode(text.encode(), "strict", self.characters)[0]
+        ids = pa.array([[t.id for t in tokenize(blank + word)] for word in text.split(blank)], pa.large_list(pa.uint32()))
+        ends = pc.multiply(ids.offsets, 4)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, ends.buffers()[1], ids.values.buffers()[1]])
+
+    def _after_blanks(self, pieces: pa.Array) -> pa.Array:
+        """Ids of distinct pieces that follow a blank. Words of letters are encoded once, whatever marks close them."""
+        stems = pc.utf8_rtrim(pieces, string.punctuation)
+        plain = pc.utf8_is_alpha(stems)
+        if not pc.any(plain).as_py():
+            return pa.array(map(self.later.__getitem__, pieces.to_pylist()), pa.large_binary())
+        words = stems.filter(plain).dictionary_encode()
+        marks = pc.replace_substring_regex(pieces.filter(plain), f"(?s)^.*[^{re.escape(string.punctuation)}]", "").dictionary_encode()
+        closing = pa.array(map(self._whole, marks.dictionary.to_pylist()), pa.large_binary())
+        found = pc.binary_join_element_wise(self._words(words.dictionary).take(words.indices), closing.take(marks.indices),
+                                            pa.scalar(b"", pa.large_binary()))
+        others = pa.array(map(self.later.__getitem__, pieces.filter(pc.invert(plain)).to_pylist()), pa.large_binary())
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.concat_arrays([found, others]).take(pa.array(np.argsort(order)))
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """What :meth:`encode` gives for each text. Where blanks count, a piece is looked up once for all places where it occurs."""
+        if not self.blanks_count or not len(texts):
+            return pa.array(map(self.encode, texts.to_pylist()), pa.large_binary())
+        texts = texts.cast(pa.large_string()).fill_null("")
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        lengths = pc.list_value_length(lists).to_numpy()  # an empty text is one empty piece
+        ends = np.cumsum(lengths)
+        firsts = ends - lengths
+        pieces = lists.flatten()
+        heads = pa.array(map(self.first.__getitem__, pieces.take(pa.array(firsts)).to_pylist()), pa.large_binary())
+        pieces = pieces.dictionary_encode()
+        known = pa.concat_arrays([self._after_blanks(pieces.dictionary), heads])
+        at = pieces.indices.to_numpy().astype(np.int64)
+        at[firsts] = np.arange(len(known) - len(heads), len(known))
+        if known.null_count:
+            odd = np.flatnonzero(np.logical_or.reduceat(known.is_null().to_numpy(zero_copy_only=False)[at], firsts)).tolist()
+            whole = [self._whole(texts[text].as_py()) for text in odd]
+            for i, text in enumerate(odd, len(known) + 1):
+                at[firsts[text]:ends[text]] = len(known)
+                at[firsts[text]] = i
+            known = pa.concat_arrays([known, pa.array([b"", *whole], pa.large_binary())])
+        _, offsets, ids = known.take(pa.array(at)).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[np.append(firsts, len(at))]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), ids])
+
     def ends_sentence(self) -> np.ndarray:
         """For every id, whether its token ends with a full stop, question or exclamation mark."""
         table = np.zeros(self.tokenizer.get_vocab_size(), bool)

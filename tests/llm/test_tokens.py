@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -37,6 +39,24 @@ def test_encoder_equals_library(name):
     assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts()] == [ids[:-1] for ids in expected(name, 0)]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_many_texts_at_once_equal_library(name):
+    encode = TextEncoder(tokenizer_path(name), most_words=50)
+    # Invented texts whose words close with marks, or only seem to.
+    marked = ["it's ' 's a' b's", "x ,. a.b, c!? --- d***", "é, \u0301, e\u0301! \ua7cb?", "1, 2nd. <|endoftext|> a<|endoftext|>"]
+    for some in (texts() + marked, marked, ["7 7", None], [None], []):
+        want = [encode.tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode.encode_all(pa.array(some, pa.string())).to_pylist()] == want
+
+
+def test_words_of_many_texts_are_encoded_once():
+    encode = TextEncoder(tokenizer_path("byte_bpe_50k.json"), most_words=5)
+    asked, model = [], encode.model
+    encode.model = SimpleNamespace(tokenize=lambda word: asked.append(word) or model.tokenize(word))
+    encode.encode_all(pa.array([f"1 {' '.join(word + mark for word in ('some', 'more', 'words'))}" for mark in ("", ",", ".", "!?", "***")] * 9))
+    assert len(asked) == 3
+
+
 def test_grammar_round_trip():
     rng = np.random.default_rng(3)
     for ids in (rng.integers(0, 9, 5000), np.zeros(999, int), np.array([2]), np.tile([5, 5, 5, 2], 300), np.arange(500)):
