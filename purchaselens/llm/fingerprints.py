@@ -55,9 +55,14 @@ def syncmer_anchors(text: Column, k: int = 8, s: int = 5) -> Column:
 
 
 def fingerprint(text: Column, size: int = 64, k: int = 8, s: int = 5) -> Column:
-    """The text's fingerprint as a string of hex digits; empty for a null, empty or blank text."""
-    hashes = F.transform(syncmer_anchors(text, k, s), lambda a: F.substring(F.lpad(F.hex(a["hash"]), 16, "0"), 1, 8))
-    return F.array_join(F.slice(F.sort_array(F.array_distinct(hashes)), 1, size), "")
+    """The text's fingerprint as a string of hex digits; empty for a null, empty or blank text.
+
+    The upper half of each hash is compared as a number, which sorts as its digits
+    do, and only the smallest ones are written out.
+    """
+    upper = F.transform(syncmer_anchors(text, k, s), lambda a: F.shiftrightunsigned(a["hash"], 32))
+    smallest = F.slice(F.sort_array(F.array_distinct(upper)), 1, size)
+    return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h), 8, "0")), "")
 
 
 def likeness(left: Column, right: Column, size: int = 64) -> Column:

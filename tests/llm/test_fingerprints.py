@@ -75,3 +75,14 @@ def test_empty_and_single_row(spark):
     assert edited_text_likeness(docs).count() == 0
     row = edited_text_likeness(spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")).first()
     assert row.edited_sha256 == hashlib.sha256(b"a b a b"[:4] + b"a b").hexdigest() and row.near_next == 1
+
+
+def test_fingerprint_writes_out_only_the_smallest_hashes(spark):
+    frame = spark.createDataFrame([(t,) for t in texts(40)], "text string")
+    found = frame.select(syncmer_anchors(F.col("text")).alias("anchors"), *[fingerprint(F.col("text"), n).alias(f"f{n}") for n in (3, 64)])
+    for row in found.collect():
+        digits = sorted({f"{a.hash % 2**64:016X}"[:8] for a in row.anchors})
+        assert row.f3 == "".join(digits[:3]) and row.f64 == "".join(digits[:64])
+    # Hex digits are made after the cut, so their number does not grow with the text.
+    plan = frame.select(fingerprint(F.col("text")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_join(transform(slice(" in plan
