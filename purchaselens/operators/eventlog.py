Count events before gathering create times (delivery_mart_reload)

Symptom: with a 900 MB heap, loading 4.3 million events writes 104 MB of spill.
Evidence: Spark's event log puts all of it in the first stage, where a list among the aggregates makes Spark sort every raw event once a task has more than 128 order items.
Fix: events are first counted per order item and create time by a hash aggregation, and lists are gathered from those rows only; times of change events, which are never read, are no longer parsed.
Effect: at 1 GB of input CPU 1665 -> 1631 s, shuffle 6.03 -> 6.67 GB, spill 1.09 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 285 -> 436 MB; at 6 GB of input CPU 6432 -> 5746 s, shuffle 36.92 -> 40.83 GB, spill 10.15 -> 3.86 GB, read 11.35 -> 11.35 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1726 -> 1602 s, shuffle 5.92 -> 6.70 GB, spill 1.69 -> 0.54 GB, read 2.05 -> 2.05 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -103,14 +103,22 @@ def case_states(typed: DataFrame, *keys: str) -> DataFrame:
     """One row per case (and further key) that holds all its milestones and can be merged with later ones.
 
     ``creates`` lists the times of the case's few create events, repeats and null
-    times included; the other columns are those of :func:`case_summary`.
+    times included; the other columns are those of :func:`case_summary`. Gathering
+    a list sorts the rows it is given. Events are therefore first counted per case
+    and create time, which needs no sort, and only these few rows are gathered.
     """
     is_create, is_receipt = F.col(LABEL) == F.lit(CREATE_LABEL), F.col(LABEL) == F.lit(RECEIPT_LABEL)
-    return typed.groupBy(*keys, *CASE_KEY).agg(
-        F.collect_list(F.when(is_create, F.struct(F.col("time").alias("createtime")))).alias("creates"),
-        F.min(F.when(is_receipt, F.col("time"))).alias("firstreceivetime"),
+    if "EVENTTIME" in typed.columns:   # the times of changes are never read, so they need not be parsed
+        typed = typed.withColumn("time", parse_event_time(F.when(is_create | is_receipt, F.col("EVENTTIME"))))
+    create = F.when(is_create, F.struct(F.col("time").alias("createtime")))
+    counted = typed.groupBy(*keys, *CASE_KEY, create.alias("create")).agg(
+        F.count(F.lit(1)).cast("int").alias("events"), F.min(F.when(is_receipt, F.col("time"))).alias("firstreceivetime"),
         *[_count_label(lab).alias(name) for name, lab in zip(CHANGE_COLUMNS, CHANGE_LABELS)],
         F.count_if(is_receipt).alias("numdelivery"))
+    creates = F.when(F.col("create").isNotNull(), F.array_repeat("create", F.col("events")))
+    return counted.groupBy(*keys, *CASE_KEY).agg(
+        F.flatten(F.collect_list(creates)).alias("creates"), F.min("firstreceivetime").alias("firstreceivetime"),
+        *[F.sum(c).alias(c) for c in [*CHANGE_COLUMNS, "numdelivery"]])
 
 
 def merge_states(states: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from purchaselens import jobs
+from purchaselens.constants import CREATE_LABEL, RECEIPT_LABEL
 from purchaselens.operators import eventlog as ev
 from purchaselens.plans import delivery as dl
 from purchaselens.session import list_dirs, new_run_dir
@@ -88,3 +89,19 @@ def test_first_load_is_written_once(spark, small_dir):
     store.run_load(1, activity, ekpo, eban)
     assert list_dirs(spark, root) == ["_commits", "mart", "news"]
     assert same_rows(store.mart().collect(), jobs.delivery_mart_build(spark, small_dir).collect())
+
+
+def test_states_keep_every_create_and_gather_no_raw_events(spark):
+    day = "Jan 0{} 2022 09:00 AM".format
+    rows = [("c", CREATE_LABEL, day(1)), ("c", CREATE_LABEL, day(1)), ("c", CREATE_LABEL, day(2)), ("c", CREATE_LABEL, None),
+            ("c", CREATE_LABEL, "no time"), ("c", RECEIPT_LABEL, day(5)), ("c", RECEIPT_LABEL, day(4)), ("c", None, day(3)),
+            ("d", "Change Price", day(1)), (None, CREATE_LABEL, day(6)), (None, RECEIPT_LABEL, None)]
+    events = spark.createDataFrame([(k, k, k, label, time) for k, label, time in rows],
+                                   "_CASE_KEY string, EBELN string, EBELP string, ACTIVITY_EN string, EVENTTIME string")
+    states = ev.case_states(ev.activity_typed(events))
+    got = {r.X_CASE_KEY: (sorted(str(c.createtime and c.createtime.day) for c in r.creates),
+                          r.firstreceivetime and r.firstreceivetime.day, r.numdelivery) for r in states.collect()}
+    assert got == {"c": (["1", "1", "2", "None", "None"], 4, 2), "d": ([], None, 0), None: (["6"], None, 1)}
+    # Gathering a list sorts its input once there are many cases, so the aggregation next to the events must gather none.
+    steps = [line for line in states._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate(" in line]
+    assert "collect_list" in steps[0] and "collect_list" not in steps[-1]
